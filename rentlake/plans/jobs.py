@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import analyses, facts
+from rentlake.plans import analyses, facts, marts, metrics, privacy, quality
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import overwrite_table
@@ -130,3 +130,160 @@ def partner_cancellation_outliers(spark: SparkSession, tables_dir: str) -> DataF
 def observed_ltv_rows(m: Models) -> DataFrame:
     return analyses.observed_ltv(m.dim_users, m.fct_bookings)
 
+
+# Data-quality checks -------------------------------------------------------------
+
+def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return Models.from_dir(spark, tables_dir).materialized().all_models()
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows where a required column of a built model is NULL."""
+    return quality.check_not_null(_checked_models(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model key values occurring more than once."""
+    return quality.check_unique(_checked_models(spark, tables_dir))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned category values outside their allowed lists."""
+    m = Models.from_dir(spark, tables_dir)
+    return quality.check_accepted_values({"stg_sessions": m.stg_sessions, "stg_bookings": m.stg_bookings,
+                                          "stg_partners": m.stg_partners})
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child values with no parent row."""
+    return quality.check_relationships(_checked_models(spark, tables_dir))
+
+
+def check_session_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged sessions that end before they start."""
+    return quality.check_session_timing(Models.from_dir(spark, tables_dir).stg_sessions)
+
+
+def check_trip_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged searches and bookings with drop-off before pick-up."""
+    m = Models.from_dir(spark, tables_dir)
+    return quality.check_trip_dates(m.stg_searches, m.stg_bookings)
+
+
+def check_refund_within_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations refunding more than the booking's total."""
+    m = Models.from_dir(spark, tables_dir)
+    return quality.check_refund_within_total(m.stg_cancellations, m.stg_bookings)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and verdict of each of the 61 check uses."""
+    return quality.quality_report(_checked_models(spark, tables_dir))
+
+
+def trust_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the built data may be consumed."""
+    return quality.trust_gate(quality.quality_report(_checked_models(spark, tables_dir)))
+
+
+def defect_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of defect in the raw inputs."""
+    return quality.defect_profile(Models.from_dir(spark, tables_dir).raw)
+
+
+# Contract metrics --------------------------------------------------------------------
+
+def metric_valid_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid revenue by partner tier, partner country and booking status."""
+    return metrics.metric_valid_revenue(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
+def metric_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of non-bot sessions that booked, by country and device."""
+    return metrics.metric_session_conversion(Models.from_dir(spark, tables_dir).fct_sessions)
+
+
+def metric_search_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that booked over sessions that searched, by country and device."""
+    return metrics.metric_search_conversion(Models.from_dir(spark, tables_dir).fct_sessions)
+
+
+def metric_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled over all bookings, by partner tier and country."""
+    return metrics.metric_cancellation_rate(Models.from_dir(spark, tables_dir).fct_bookings, base="all")
+
+
+def metric_cancellation_rate_confirmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled over confirmed bookings, by partner tier and country."""
+    return metrics.metric_cancellation_rate(Models.from_dir(spark, tables_dir).fct_bookings, base="confirmed")
+
+
+def metric_avg_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean valid revenue per valid booking, by partner tier, country and booking status."""
+    return metrics.metric_avg_ticket(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
+def metric_observed_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed lifetime value of each user with a non-bot session."""
+    m = Models.from_dir(spark, tables_dir)
+    return analyses.observed_ltv(m.dim_users, m.fct_bookings)
+
+
+def metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six contract metrics at total grain."""
+    m = Models.from_dir(spark, tables_dir)
+    return metrics.metric_totals(m.fct_sessions, m.fct_bookings, analyses.observed_ltv(m.dim_users, m.fct_bookings))
+
+
+def gross_booking_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross booked value beside valid revenue, by partner tier, country and booking status."""
+    return metrics.gross_booking_amount(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
+def revenue_share_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of total valid revenue by partner tier."""
+    return metrics.revenue_share(Models.from_dir(spark, tables_dir).fct_bookings, ["partner_tier"])
+
+
+def revenue_share_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of total valid revenue by partner."""
+    return metrics.revenue_share_by_partner(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
+# Marts and privacy ---------------------------------------------------------------------
+
+def agg_conversion_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the conversion mart and return it as read back."""
+    mart = marts.agg_conversion_by_segment(Models.from_dir(spark, tables_dir).fct_sessions)
+    return overwrite_table(mart, job_path(spark, "agg_conversion_by_segment", "agg_conversion_by_segment"))
+
+
+def agg_partner_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the partner KPI mart and return it as read back."""
+    m = Models.from_dir(spark, tables_dir)
+    mart = marts.agg_partner_kpis(m.dim_partners, m.fct_bookings)
+    return overwrite_table(mart, job_path(spark, "agg_partner_kpis", "agg_partner_kpis"))
+
+
+def agg_partner_operational_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the partner operations mart and return it as read back."""
+    mart = marts.agg_partner_operational_quality(Models.from_dir(spark, tables_dir).fct_bookings)
+    return overwrite_table(mart, job_path(spark, "agg_partner_operational_quality",
+                                          "agg_partner_operational_quality"))
+
+
+def protect_pii_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the user dimension with pseudonymized user ids and return it as read back."""
+    shared = privacy.pseudonymize(Models.from_dir(spark, tables_dir).dim_users)
+    return overwrite_table(shared, job_path(spark, "protect_pii_users", "dim_users_shared"))
+
+
+def protect_pii_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the session fact with pseudonymized user ids and return it as read back."""
+    shared = privacy.pseudonymize(Models.from_dir(spark, tables_dir).fct_sessions)
+    return overwrite_table(shared, job_path(spark, "protect_pii_sessions", "fct_sessions_shared"))
+
+
+def mask_partner_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The partner dimension with masked contact emails."""
+    return privacy.mask_contacts(Models.from_dir(spark, tables_dir).dim_partners)

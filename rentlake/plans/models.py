@@ -73,6 +73,21 @@ class Models:
         return enrich.collapsed_bookings(self.stg_bookings, self.stg_partners, self.stg_cancellations).select(
             *BOOKING_FACT_COLUMNS)
 
+    def materialized(self) -> "Models":
+        """A copy whose staging and intermediate models are checkpointed to the shared folder.
+
+        Used when many outputs read the same models (the check suite, the
+        nightly build): each model is computed once and read back instead of
+        recomputed per output, and the checkpoint cuts the lineage so a lost
+        executor does not replay the whole build.
+        """
+        other = Models(self.raw)
+        for name in ["stg_sessions", "stg_searches", "stg_bookings", "stg_cancellations", "stg_partners"]:
+            other.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        for name in ["int_sessions_enriched", "int_bookings_enriched", "fct_bookings"]:
+            other.__dict__[name] = getattr(other, name).checkpoint(eager=True)
+        return other
+
     def all_models(self) -> dict[str, DataFrame]:
         """Every model by its published name."""
         names = [

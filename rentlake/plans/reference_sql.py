@@ -278,3 +278,230 @@ ORDER BY is_outlier_gt_2sigma DESC, cancellation_rate_pct DESC, total_bookings D
            CAST(count(*) FILTER (WHERE booking_status = 'cancelled' OR has_cancellation) AS BIGINT)
              AS cancelled_bookings
     FROM fct_bookings GROUP BY partner_id, partner_name, partner_country, partner_tier))""")
+
+# Data-quality checks ---------------------------------------------------------------
+
+_NOT_NULL_USES = [
+    ("stg_sessions", "session_id", ["session_id", "started_at", "device", "country", "is_bot"]),
+    ("stg_searches", "search_id", ["search_id", "session_id", "searched_at", "pickup_date"]),
+    ("stg_bookings", "booking_id", ["booking_id", "session_id", "partner_id", "booked_at", "pickup_date", "currency",
+                                    "status"]),
+    ("stg_cancellations", "cancellation_id", ["cancellation_id", "booking_id", "cancelled_at"]),
+    ("stg_partners", "partner_id", ["partner_id", "partner_name", "status", "commission_rate", "created_at"]),
+    ("int_bookings_enriched", "booking_id", ["booking_id", "session_id", "partner_id", "booked_at"]),
+    ("int_sessions_enriched", "session_id", ["session_id"]),
+    ("dim_partners", "partner_id", ["partner_id"]),
+    ("dim_users", "user_id", ["user_id"]),
+    ("fct_bookings", "booking_id", ["booking_id", "session_id", "partner_id", "booked_at"]),
+    ("fct_sessions", "session_id", ["session_id", "started_at"]),
+]
+_UNIQUE_USES = [(m, k) for m, k, _ in _NOT_NULL_USES]
+_ACCEPTED_USES = [
+    ("stg_sessions", "device", "'desktop', 'mobile', 'tablet'"),
+    ("stg_sessions", "is_bot", "'true', 'false'"),
+    ("stg_bookings", "status", "'confirmed', 'pending', 'cancelled', 'no_show', 'completed'"),
+    ("stg_partners", "status", "'active', 'inactive', 'suspended'"),
+]
+_RELATIONSHIP_USES = [
+    ("stg_searches", "session_id", "stg_sessions", "session_id"),
+    ("stg_searches", "partner_id_clicked", "stg_partners", "partner_id"),
+    ("stg_bookings", "session_id", "stg_sessions", "session_id"),
+    ("stg_bookings", "partner_id", "stg_partners", "partner_id"),
+    ("stg_cancellations", "booking_id", "stg_bookings", "booking_id"),
+    ("fct_bookings", "session_id", "fct_sessions", "session_id"),
+    ("fct_bookings", "partner_id", "dim_partners", "partner_id"),
+]
+
+_NOT_NULL_ROWS = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({k} AS VARCHAR) AS row_key FROM {m} WHERE {c} IS NULL"
+    for m, k, cols in _NOT_NULL_USES for c in cols)
+_UNIQUE_ROWS = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{k}' AS column_name, CAST({k} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) "
+    f"AS occurrences FROM {m} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for m, k in _UNIQUE_USES)
+_ACCEPTED_ROWS = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) "
+    f"AS occurrences FROM {m} WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({vals}) GROUP BY 3"
+    for m, c, vals in _ACCEPTED_USES)
+_RELATIONSHIP_ROWS = " UNION ALL ".join(
+    f"SELECT '{ch}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) "
+    f"AS occurrences FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) "
+    f"GROUP BY {c}"
+    for ch, c, p, pc in _RELATIONSHIP_USES)
+
+CHECK_NOT_NULL_SQL = query(_NOT_NULL_ROWS)
+CHECK_UNIQUE_SQL = query(_UNIQUE_ROWS)
+CHECK_ACCEPTED_VALUES_SQL = query(_ACCEPTED_ROWS)
+CHECK_RELATIONSHIPS_SQL = query(_RELATIONSHIP_ROWS)
+CHECK_SESSION_TIMING_SQL = query(
+    "SELECT session_id, started_at, ended_at FROM stg_sessions WHERE ended_at < started_at")
+CHECK_TRIP_DATES_SQL = query(
+    "SELECT 'stg_searches' AS model, search_id AS row_key, pickup_date, dropoff_date FROM stg_searches "
+    "WHERE dropoff_date < pickup_date UNION ALL "
+    "SELECT 'stg_bookings', booking_id, pickup_date, dropoff_date FROM stg_bookings WHERE dropoff_date < pickup_date")
+CHECK_REFUND_WITHIN_TOTAL_SQL = query(
+    "SELECT c.cancellation_id, c.booking_id, c.refund_amount, b.total_amount FROM stg_cancellations c "
+    "JOIN stg_bookings b ON b.booking_id = c.booking_id WHERE c.refund_amount > b.total_amount")
+
+_REPORT_ROWS = " UNION ALL ".join(
+    [f"SELECT '{m}' AS model, 'not_null' AS check_type, '{c}' AS column_name, "
+     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {m}"
+     for m, _, cols in _NOT_NULL_USES for c in cols]
+    + [f"SELECT '{m}', 'unique', '{k}', CAST((SELECT count(*) FROM unique_rows u WHERE u.model = '{m}') AS BIGINT)"
+       for m, k in _UNIQUE_USES]
+    + [f"SELECT '{m}', 'accepted_values', '{c}', CAST((SELECT count(*) FROM accepted_rows a "
+       f"WHERE a.model = '{m}' AND a.column_name = '{c}') AS BIGINT)" for m, c, _ in _ACCEPTED_USES]
+    + [f"SELECT '{ch}', 'relationships', '{c}', CAST((SELECT coalesce(sum(occurrences), 0) FROM relationship_rows r "
+       f"WHERE r.model = '{ch}' AND r.column_name = '{c}') AS BIGINT)" for ch, c, _, _ in _RELATIONSHIP_USES]
+    + ["SELECT 'stg_sessions', 'valid_session_timing', 'started_at', "
+       "CAST((SELECT count(*) FROM stg_sessions WHERE ended_at < started_at) AS BIGINT)",
+       "SELECT 'stg_searches', 'valid_trip_dates', 'pickup_date', "
+       "CAST((SELECT count(*) FROM stg_searches WHERE dropoff_date < pickup_date) AS BIGINT)"])
+_REPORT_CTES = (f", unique_rows AS ({_UNIQUE_ROWS}), accepted_rows AS ({_ACCEPTED_ROWS}), "
+                f"relationship_rows AS ({_RELATIONSHIP_ROWS}), report AS ("
+                f"SELECT model, check_type, column_name, failures, failures = 0 AS passed FROM ({_REPORT_ROWS}))")
+
+QUALITY_REPORT_SQL = query("SELECT * FROM report", _REPORT_CTES)
+TRUST_GATE_SQL = query(
+    "SELECT CAST(coalesce(sum(failures) FILTER (WHERE check_type IN ('not_null', 'unique', 'relationships', "
+    "'valid_session_timing', 'valid_trip_dates')), 0) AS BIGINT) AS critical_failures, "
+    "CAST(coalesce(sum(failures) FILTER (WHERE check_type = 'accepted_values'), 0) AS BIGINT) AS warning_failures, "
+    "coalesce(sum(failures) FILTER (WHERE check_type IN ('not_null', 'unique', 'relationships', "
+    "'valid_session_timing', 'valid_trip_dates')), 0) = 0 AS trusted FROM report", _REPORT_CTES)
+
+
+def _profile(table: str, key: str, checks: list[tuple[str, str]]) -> str:
+    base = (f"SELECT '{table}' AS table_name, 'exact_repeat' AS defect, "
+            f"CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) "
+            f"AS count UNION ALL "
+            f"SELECT '{table}', 'extra_version', CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) "
+            f"- (SELECT count(DISTINCT {key}) FROM {table}) "
+            f"- (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NULL) AS BIGINT) UNION ALL "
+            f"SELECT '{table}', 'null_key', CAST(count(*) FILTER (WHERE {key} IS NULL) AS BIGINT) FROM {table}")
+    rest = "".join(f" UNION ALL SELECT '{table}', '{name}', CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) FROM {table}"
+                   for name, cond in checks)
+    return base + rest
+
+
+DEFECT_PROFILE_SQL = " UNION ALL ".join([
+    _profile("raw_sessions", "session_id", [
+        ("reversed_timing", "ended_at < started_at"), ("bot", "is_bot"), ("anonymous", "user_id IS NULL"),
+        ("case_drift", "device <> lower(device) OR country <> upper(country)")]),
+    _profile("raw_searches", "search_id", [
+        ("reversed_dates", "dropoff_date < pickup_date"),
+        ("orphan_session", "session_id IS NOT NULL AND session_id NOT IN "
+                           "(SELECT session_id FROM raw_sessions WHERE session_id IS NOT NULL)")]),
+    _profile("raw_bookings", "booking_id", [
+        ("reversed_dates", "dropoff_date < pickup_date"), ("negative_amount", "total_amount < 0"),
+        ("zero_amount", "total_amount = 0"), ("high_amount", "total_amount > 15000"),
+        ("null_amount", "total_amount IS NULL"),
+        ("orphan_partner", "partner_id IS NOT NULL AND partner_id NOT IN "
+                           "(SELECT partner_id FROM raw_partners WHERE partner_id IS NOT NULL)")]),
+    _profile("raw_cancellations", "cancellation_id", [
+        ("late", "days_before_pickup < 0"),
+        ("orphan_booking", "booking_id IS NOT NULL AND booking_id NOT IN "
+                           "(SELECT booking_id FROM raw_bookings WHERE booking_id IS NOT NULL)")]),
+    _profile("raw_partners", "partner_id", [
+        ("invalid_commission", "NOT (commission_rate BETWEEN 0.05 AND 0.30)")]),
+])
+
+# Contract metrics ---------------------------------------------------------------------
+
+_CANCELLED = "(booking_status = 'cancelled' OR has_cancellation)"
+
+
+def _ratio(n: str, d: str) -> str:
+    return f"(CASE WHEN ({d}) <> 0 THEN CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END)"
+
+
+METRIC_VALID_REVENUE_SQL = query(
+    "SELECT partner_tier, partner_country, booking_status, CAST(count(*) AS BIGINT) AS bookings, "
+    "CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) AS valid_revenue FROM fct_bookings GROUP BY 1, 2, 3")
+METRIC_SESSION_CONVERSION_SQL = query(
+    "SELECT country, device, sessions, sessions_with_booking, "
+    f"{_ratio('sessions_with_booking', 'sessions')} AS session_conversion FROM ("
+    "SELECT country, device, CAST(count(*) AS BIGINT) AS sessions, "
+    "CAST(count(*) FILTER (WHERE has_booking) AS BIGINT) AS sessions_with_booking FROM fct_sessions GROUP BY 1, 2)")
+METRIC_SEARCH_CONVERSION_SQL = query(
+    "SELECT country, device, sessions_with_search, sessions_with_booking, "
+    f"{_ratio('sessions_with_booking', 'sessions_with_search')} AS search_conversion FROM ("
+    "SELECT country, device, CAST(count(*) FILTER (WHERE has_search) AS BIGINT) AS sessions_with_search, "
+    "CAST(count(*) FILTER (WHERE has_booking) AS BIGINT) AS sessions_with_booking FROM fct_sessions GROUP BY 1, 2)")
+METRIC_CANCELLATION_RATE_SQL = query(
+    "SELECT partner_tier, partner_country, bookings, cancelled_bookings, "
+    f"{_ratio('cancelled_bookings', 'bookings')} AS cancellation_rate FROM ("
+    "SELECT partner_tier, partner_country, CAST(count(*) AS BIGINT) AS bookings, "
+    f"CAST(count(*) FILTER (WHERE {_CANCELLED}) AS BIGINT) AS cancelled_bookings FROM fct_bookings GROUP BY 1, 2)")
+METRIC_CANCELLATION_RATE_CONFIRMED_SQL = query(
+    "SELECT partner_tier, partner_country, confirmed_bookings, cancelled_bookings, "
+    f"{_ratio('cancelled_bookings', 'confirmed_bookings')} AS cancellation_rate FROM ("
+    "SELECT partner_tier, partner_country, "
+    "CAST(count(*) FILTER (WHERE booking_status = 'confirmed') AS BIGINT) AS confirmed_bookings, "
+    f"CAST(count(*) FILTER (WHERE {_CANCELLED}) AS BIGINT) AS cancelled_bookings FROM fct_bookings GROUP BY 1, 2)")
+METRIC_AVG_TICKET_SQL = query(
+    "SELECT partner_tier, partner_country, booking_status, CAST(count(valid_revenue_amount) AS BIGINT) "
+    "AS valid_bookings, CAST(avg(CAST(valid_revenue_amount AS DOUBLE)) AS DOUBLE) AS avg_ticket "
+    "FROM fct_bookings GROUP BY 1, 2, 3")
+METRIC_TOTALS_SQL = query(
+    "SELECT (SELECT CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) FROM fct_bookings) AS valid_revenue, "
+    "(SELECT " + _ratio("count(*) FILTER (WHERE has_booking)", "count(*)") + " FROM fct_sessions) "
+    "AS session_conversion, "
+    "(SELECT " + _ratio("count(*) FILTER (WHERE has_booking)", "count(*) FILTER (WHERE has_search)")
+    + " FROM fct_sessions) AS search_conversion, "
+    "(SELECT " + _ratio(f"count(*) FILTER (WHERE {_CANCELLED})", "count(*)") + " FROM fct_bookings) "
+    "AS cancellation_rate, "
+    "(SELECT avg(CAST(valid_revenue_amount AS DOUBLE)) FROM fct_bookings) AS avg_ticket, "
+    "(SELECT CAST(sum(observed_ltv) AS DECIMAL(38,2)) FROM user_ltv) AS observed_ltv_total", OBSERVED_LTV_CTE)
+GROSS_BOOKING_AMOUNT_SQL = query(
+    "SELECT partner_tier, partner_country, booking_status, CAST(count(*) AS BIGINT) AS bookings, "
+    "CAST(sum(total_amount) AS DECIMAL(38,2)) AS gross_amount, "
+    "CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) AS valid_revenue FROM fct_bookings GROUP BY 1, 2, 3")
+REVENUE_SHARE_BY_TIER_SQL = query(
+    "SELECT partner_tier, valid_revenue, " + _ratio("valid_revenue", "(SELECT sum(valid_revenue_amount) "
+                                                    "FROM fct_bookings)") + " AS revenue_share FROM ("
+    "SELECT partner_tier, CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) AS valid_revenue FROM fct_bookings "
+    "GROUP BY 1)")
+REVENUE_SHARE_BY_PARTNER_SQL = query(
+    "SELECT partner_id, partner_name, valid_revenue, " + _ratio("valid_revenue", "(SELECT sum(valid_revenue_amount) "
+                                                                "FROM fct_bookings)") + " AS revenue_share FROM ("
+    "SELECT partner_id, max(partner_name) AS partner_name, CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) "
+    "AS valid_revenue FROM fct_bookings GROUP BY 1)")
+
+AGG_CONVERSION_BY_SEGMENT_SQL = query(
+    funnel_body("country, device, channel, user_type", "segmented"),
+    ", segmented AS (SELECT *, CASE WHEN user_id IS NOT NULL THEN 'signed_in' ELSE 'anonymous' END AS user_type "
+    "FROM fct_sessions)")
+
+_PARTNER_MEASURES = (
+    ", measures AS (SELECT partner_id, CAST(count(*) AS BIGINT) AS total_bookings, "
+    f"CAST(count(*) FILTER (WHERE {_CANCELLED}) AS BIGINT) AS cancelled_bookings, "
+    "CAST(count(*) FILTER (WHERE has_cancellation) AS BIGINT) AS cancellation_events, "
+    "CAST(count(*) FILTER (WHERE is_late_cancellation) AS BIGINT) AS late_cancellations, "
+    "CAST(sum(valid_revenue_amount) AS DECIMAL(38,2)) AS valid_revenue, "
+    "avg(CAST(valid_revenue_amount AS DOUBLE)) AS avg_ticket FROM fct_bookings GROUP BY partner_id)")
+
+AGG_PARTNER_KPIS_SQL = query(
+    "SELECT d.partner_id, d.partner_name, d.partner_tier, d.partner_status, "
+    "CAST(coalesce(m.total_bookings, 0) AS BIGINT) AS total_bookings, m.valid_revenue, "
+    + _ratio("m.cancelled_bookings", "m.total_bookings") + " AS cancellation_rate, m.avg_ticket, "
+    + _ratio("coalesce(m.total_bookings, 0)", "(SELECT count(*) FROM fct_bookings)") + " AS volume_share "
+    "FROM dim_partners d LEFT JOIN measures m ON m.partner_id = d.partner_id", _PARTNER_MEASURES)
+AGG_PARTNER_OPERATIONAL_QUALITY_SQL = query(
+    "SELECT partner_id, total_bookings, cancelled_bookings, "
+    + _ratio("cancelled_bookings", "total_bookings") + " AS cancellation_rate, cancellation_events, "
+    "late_cancellations, " + _ratio("late_cancellations", "cancellation_events") + " AS late_cancellation_rate, "
+    "valid_revenue, avg_ticket FROM measures", _PARTNER_MEASURES)
+
+PROTECT_PII_USERS_SQL = query(
+    "SELECT CASE WHEN user_id IS NOT NULL THEN sha256('rental-analytics-v1' || user_id) END AS user_id, "
+    "first_session_at, last_session_at, total_sessions, first_booking_at, last_booking_at, total_bookings "
+    "FROM dim_users")
+PROTECT_PII_SESSIONS_SQL = query(
+    "SELECT session_id, CASE WHEN user_id IS NOT NULL THEN sha256('rental-analytics-v1' || user_id) END AS user_id, "
+    "started_at, ended_at, channel, device, country, page_views, utm_source, utm_campaign, is_bot, total_searches, "
+    "total_bookings, has_search, has_booking FROM fct_sessions")
+MASK_PARTNER_CONTACTS_SQL = query(
+    "SELECT partner_id, partner_name, partner_country, partner_tier, partner_status, commission_rate, created_at, "
+    "updated_at, CASE WHEN contact_email IS NULL THEN NULL WHEN strpos(contact_email, '@') > 1 THEN "
+    "left(contact_email, 1) || '***' || substr(contact_email, strpos(contact_email, '@')) ELSE '***' END "
+    "AS contact_email, is_invalid_commission_rate, is_active_partner FROM dim_partners")
