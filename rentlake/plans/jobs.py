@@ -9,12 +9,14 @@ one folder per job so that independent jobs never overwrite each other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import analyses, facts, marts, metrics, privacy, quality
+from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
-from rentlake.sinks import overwrite_table
+from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
 
 
 def job_path(spark: SparkSession, job: str, table: str) -> str:
@@ -287,3 +289,98 @@ def protect_pii_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mask_partner_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The partner dimension with masked contact emails."""
     return privacy.mask_contacts(Models.from_dir(spark, tables_dir).dim_partners)
+
+
+# Incremental loads, backfills and repair -------------------------------------------------
+
+FIRST_RUN_CUTOFF = dt.datetime(2025, 2, 1)
+REPAIR_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def _empty_target(table: facts.FactTable, rows: DataFrame) -> None:
+    """Reset a job's own target to an empty table."""
+    overwrite_table(table.prepare(rows).limit(0), table.path, table.partition)
+
+
+def load_fct_sessions_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session fact built from rows that arrived before the first cut-off, then refreshed
+    incrementally from its high-water mark over all rows."""
+    m = Models.from_dir(spark, tables_dir)
+    table = facts.session_fact(job_path(spark, "load_fct_sessions_incremental", "fct_sessions"))
+    return refresh.incremental_after_history(table, m.raw, refresh.session_rows, FIRST_RUN_CUTOFF)
+
+
+def load_fct_bookings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking fact built from rows that arrived before the first cut-off, then refreshed
+    incrementally from its high-water mark over all rows."""
+    m = Models.from_dir(spark, tables_dir)
+    table = facts.booking_fact(job_path(spark, "load_fct_bookings_incremental", "fct_bookings"))
+    return refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
+
+
+def backfill_fct_sessions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the daily session refresh over every arrival day from an empty target."""
+    raw = Models.from_dir(spark, tables_dir).raw
+    table = facts.session_fact(job_path(spark, "backfill_fct_sessions_daily", "fct_sessions"))
+    _empty_target(table, refresh.session_rows(raw))
+    return refresh.daily_backfill(table, raw, refresh.session_rows, [raw.sessions, raw.searches, raw.bookings])
+
+
+def backfill_fct_bookings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the daily booking refresh over every arrival day from an empty target."""
+    raw = Models.from_dir(spark, tables_dir).raw
+    table = facts.booking_fact(job_path(spark, "backfill_fct_bookings_daily", "fct_bookings"))
+    _empty_target(table, refresh.booking_rows(raw))
+    return refresh.daily_backfill(table, raw, refresh.booking_rows, [raw.bookings, raw.cancellations])
+
+
+def incremental_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose incrementally loaded fact row differs from a full rebuild."""
+    full = load_fct_bookings_full(spark, tables_dir)
+    incremental = load_fct_bookings_incremental(spark, tables_dir)
+    return refresh.drift(full, incremental, "booking_id")
+
+
+def repair_fct_bookings_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental booking fact with every month from the repair cut-off rebuilt from a full build."""
+    m = Models.from_dir(spark, tables_dir)
+    table = facts.booking_fact(job_path(spark, "repair_fct_bookings_months", "fct_bookings"))
+    refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
+    return refresh.repair_months(spark, table, m.fct_bookings, REPAIR_CUTOFF)
+
+
+def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily entry point: every model built, marts written, checks run; row count per model."""
+    return build.nightly_build(spark, tables_dir, f"{warehouse_root(spark)}/nightly_build")
+
+
+# Sharing -----------------------------------------------------------------------------------
+
+def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the bot-burst sessions as a headered CSV folder and read it back as text."""
+    result = suspected_bot_sessions_events(spark, tables_dir)
+    path = job_path(spark, "export_results_csv", "suspected_bot_sessions_events_csv")
+    export_csv(result, path)
+    return read_exported_csv(spark, path, result.columns)
+
+
+# Approximate aggregates --------------------------------------------------------------------
+
+def approx_distinct_users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and approximate distinct signed-in users per country."""
+    return approx.approx_distinct_users_by_country(Models.from_dir(spark, tables_dir).fct_sessions)
+
+
+def approx_searches_per_session_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of searches per searching session."""
+    return approx.approx_searches_per_session_quantiles(Models.from_dir(spark, tables_dir).fct_sessions)
+
+
+def approx_booking_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of positive booking totals per currency."""
+    return approx.approx_booking_amount_quantiles(Models.from_dir(spark, tables_dir).stg_bookings)
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most searched pick-up and drop-off pairs."""
+    return approx.approx_top_routes(Models.from_dir(spark, tables_dir).stg_searches)

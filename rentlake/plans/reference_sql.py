@@ -7,6 +7,8 @@ for the models; each query constant is a complete statement.
 
 from __future__ import annotations
 
+import re as _re
+
 
 def pct(n: str, d: str) -> str:
     """100 n / d rounded half up to two decimals with integer arithmetic; NULL when d = 0."""
@@ -505,3 +507,77 @@ MASK_PARTNER_CONTACTS_SQL = query(
     "updated_at, CASE WHEN contact_email IS NULL THEN NULL WHEN strpos(contact_email, '@') > 1 THEN "
     "left(contact_email, 1) || '***' || substr(contact_email, strpos(contact_email, '@')) ELSE '***' END "
     "AS contact_email, is_invalid_commission_rate, is_active_partner FROM dim_partners")
+
+# Incremental loads ---------------------------------------------------------------------
+
+
+_MODEL_NAMES = ["stg_sessions", "stg_searches", "stg_bookings", "stg_cancellations", "stg_partners",
+                "int_sessions_enriched", "fct_sessions", "bookings_partnered", "int_bookings_enriched",
+                "fct_bookings", "dim_users_sessions", "dim_users_bookings", "dim_users", "dim_partners",
+                "raw_sessions", "raw_searches", "raw_bookings", "raw_cancellations"]
+_NAME_RE = _re.compile(r"\b(" + "|".join(sorted(_MODEL_NAMES, key=len, reverse=True)) + r")\b")
+
+
+def models_as_of(suffix: str, arrived_before: str) -> str:
+    """The model CTEs over only the rows that arrived before ``arrived_before``, every name
+    carrying ``suffix``; partners are read whole."""
+    history = ", ".join(f"{t}{suffix} AS (SELECT * FROM {t} WHERE ingested_at < TIMESTAMP '{arrived_before}')"
+                        for t in ["raw_sessions", "raw_searches", "raw_bookings", "raw_cancellations"])
+    return ", " + history + ", " + _NAME_RE.sub(lambda m: m.group(1) + suffix, ALL_MODELS)
+
+
+_HISTORY = models_as_of("_h", "2025-02-01 00:00:00")
+
+LOAD_FCT_SESSIONS_INCREMENTAL_SQL = query("""
+SELECT * FROM fct_sessions_h WHERE session_id NOT IN (SELECT session_id FROM batch)
+UNION ALL SELECT * FROM batch""", _HISTORY + """, mark AS (
+  SELECT coalesce(max(started_at), TIMESTAMP '1900-01-01') AS w FROM fct_sessions_h),
+batch AS (SELECT f.* FROM fct_sessions f, mark WHERE f.started_at >= mark.w)""")
+
+_BOOKINGS_INCREMENTAL_CTE = _HISTORY + """, mark AS (
+  SELECT coalesce(max(booked_at), TIMESTAMP '1900-01-01') AS w FROM fct_bookings_h),
+batch AS (SELECT f.* FROM fct_bookings f, mark WHERE f.booked_at >= mark.w),
+incremental AS (
+  SELECT * FROM fct_bookings_h WHERE booking_id NOT IN (SELECT booking_id FROM batch)
+  UNION ALL SELECT * FROM batch)"""
+
+LOAD_FCT_BOOKINGS_INCREMENTAL_SQL = query("SELECT * FROM incremental", _BOOKINGS_INCREMENTAL_CTE)
+
+_SAME_ROW = " AND ".join(f"f.{c} IS NOT DISTINCT FROM i.{c}" for c in BOOKING_FACT_COLS.split(", ")[1:])
+INCREMENTAL_DRIFT_AUDIT_SQL = query(f"""
+SELECT coalesce(f.booking_id, i.booking_id) AS booking_id,
+       CASE WHEN i.booking_id IS NULL THEN 'missing' WHEN f.booking_id IS NULL THEN 'extra' ELSE 'changed' END
+         AS drift
+FROM fct_bookings f FULL JOIN incremental i ON i.booking_id = f.booking_id
+WHERE f.booking_id IS NULL OR i.booking_id IS NULL OR NOT ({_SAME_ROW})""", _BOOKINGS_INCREMENTAL_CTE)
+
+REPAIR_FCT_BOOKINGS_MONTHS_SQL = query("""
+SELECT * FROM incremental WHERE booked_at < TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT * FROM fct_bookings WHERE booked_at >= TIMESTAMP '2025-01-01 00:00:00'""",
+                                        _BOOKINGS_INCREMENTAL_CTE)
+
+NIGHTLY_BUILD_SQL = query(" UNION ALL ".join(
+    f"SELECT '{m}' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM {m}"
+    for m in ["stg_sessions", "stg_searches", "stg_bookings", "stg_cancellations", "stg_partners",
+              "int_sessions_enriched", "int_bookings_enriched", "dim_partners", "dim_users", "fct_sessions",
+              "fct_bookings"]))
+
+
+def _text(c: str) -> str:
+    return f"CAST({c} AS VARCHAR)"
+
+
+def _ts_text(c: str) -> str:
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S.%g')"
+
+
+EXPORT_RESULTS_CSV_SQL = (
+    "SELECT session_id, user_id, country, device, channel, "
+    + ", ".join([f"{_text('is_bot')} AS is_bot", f"{_text('total_searches_in_session')} AS total_searches_in_session",
+                 f"{_text('max_searches_in_5min')} AS max_searches_in_5min",
+                 f"{_ts_text('first_suspicious_window_start')} AS first_suspicious_window_start",
+                 f"{_ts_text('first_search_at')} AS first_search_at",
+                 f"{_ts_text('last_search_at')} AS last_search_at"])
+    + " FROM (" + SUSPECTED_BOT_SESSIONS_EVENTS_SQL + ")")
+
+INGEST_RAW_CSV_SQL = "SELECT * FROM raw_bookings"

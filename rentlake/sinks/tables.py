@@ -69,10 +69,12 @@ def _partition_literal(v) -> str:
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str,
-                       touched: list, schema: T.StructType) -> None:
+                       touched: list, schema: T.StructType, surely_present: list | None = None) -> None:
     """Make each partition in ``touched`` hold exactly the rows of ``content`` for it.
 
     ``content`` may read from ``path``; it is staged in the scratch folder first.
+    ``surely_present`` lists partitions known to receive rows, which spares a
+    pass over the staged rows when every touched partition is among them.
     """
     staging = scratch_path(spark, "stage")
     try:
@@ -80,6 +82,8 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
         staged = read_table(spark, staging, schema)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
+        if surely_present is not None and set(touched) <= set(surely_present):
+            return
         present = {r[0] for r in staged.select(partition_col).distinct().collect()}
         data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
         for value in touched:
@@ -108,11 +112,14 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, pa
         batch.write.mode("overwrite").parquet(staged_batch_path)
         staged_batch = read_table(spark, staged_batch_path, schema)
         keys = staged_batch.select(key).distinct()
-        old_parts = target.join(keys, key, "left_semi").select(partition_col)
-        touched = [r[0] for r in old_parts.union(staged_batch.select(partition_col)).distinct().collect()]
-        if not touched:
+        old_parts = target.join(keys, key, "left_semi").select(partition_col, F.lit(False).alias("new"))
+        new_parts = staged_batch.select(partition_col, F.lit(True).alias("new"))
+        parts = old_parts.union(new_parts).groupBy(partition_col).agg(F.max("new").alias("new")).collect()
+        if not parts:
             return
+        touched = [r[0] for r in parts]
         kept = target.filter(F.col(partition_col).isin(touched)).join(keys, key, "left_anti")
-        replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema)
+        replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema,
+                           surely_present=[r[0] for r in parts if r[1]])
     finally:
         delete_scratch(spark, staged_batch_path)

@@ -24,7 +24,7 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
