@@ -581,3 +581,28 @@ EXPORT_RESULTS_CSV_SQL = (
     + " FROM (" + SUSPECTED_BOT_SESSIONS_EVENTS_SQL + ")")
 
 INGEST_RAW_CSV_SQL = "SELECT * FROM raw_bookings"
+
+# Streaming results, stated over the whole tables -----------------------------------------
+
+STREAM_REFRESH_SESSIONS_SQL = STAGE_SESSIONS_SQL
+STREAM_REFRESH_BOOKINGS_SQL = STAGE_BOOKINGS_SQL
+STREAM_FUNNEL_BY_COUNTRY_DEVICE_SQL = FUNNEL_BY_COUNTRY_DEVICE_SQL
+STREAM_HOURLY_BOOKINGS_SQL = query(
+    "SELECT date_trunc('hour', booked_at) AS booked_hour, currency, CAST(count(booking_id) AS BIGINT) AS bookings, "
+    "CAST(sum(total_amount) AS DECIMAL(38,2)) AS gross_amount FROM stg_bookings GROUP BY 1, 2")
+STREAM_SEARCH_BURST_ALERTS_SQL = (
+    "SELECT session_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, searches FROM ("
+    "SELECT session_id, time_bucket(INTERVAL 5 MINUTE, searched_at) AS window_start, "
+    "CAST(count(DISTINCT search_id) AS BIGINT) AS searches FROM raw_searches "
+    "WHERE session_id IS NOT NULL AND searched_at IS NOT NULL GROUP BY 1, 2) WHERE searches > 50")
+STREAM_DEFECT_MONITOR_SQL = (
+    "SELECT a.arrival_date, a.rows_arrived, a.late_rows, CAST(a.rows_arrived - d.n AS BIGINT) AS repeated_rows, "
+    "a.reversed_dates, a.bad_amount, a.unknown_status FROM ("
+    "SELECT CAST(ingested_at AS DATE) AS arrival_date, CAST(count(*) AS BIGINT) AS rows_arrived, "
+    "CAST(count(*) FILTER (WHERE ingested_at > booked_at + INTERVAL 24 HOUR) AS BIGINT) AS late_rows, "
+    "CAST(count(*) FILTER (WHERE dropoff_date < pickup_date) AS BIGINT) AS reversed_dates, "
+    "CAST(count(*) FILTER (WHERE total_amount IS NULL OR total_amount <= 0 OR total_amount > 15000) AS BIGINT) "
+    "AS bad_amount, CAST(count(*) FILTER (WHERE NOT coalesce(lower(status) IN ('confirmed', 'pending', "
+    "'cancelled', 'no_show', 'completed'), false)) AS BIGINT) AS unknown_status FROM raw_bookings GROUP BY 1) a "
+    "JOIN (SELECT CAST(ingested_at AS DATE) AS arrival_date, count(*) AS n FROM (SELECT DISTINCT * FROM raw_bookings) "
+    "GROUP BY 1) d ON d.arrival_date = a.arrival_date")

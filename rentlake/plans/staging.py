@@ -46,7 +46,11 @@ def stage_sessions(raw: DataFrame) -> DataFrame:
 def stage_searches(raw: DataFrame) -> DataFrame:
     """Latest version per search_id; locations trimmed of spaces and lower-cased, category
     lower-cased; a search whose latest version has reversed trip dates is dropped."""
-    latest = dedup_latest(raw, "search_id", ["searched_at", "ingested_at"])
+    return stage_searches_from_latest(dedup_latest(raw, "search_id", ["searched_at", "ingested_at"]))
+
+
+def stage_searches_from_latest(latest: DataFrame) -> DataFrame:
+    """Cleaning and the reversed-trip filter on already deduplicated raw search rows."""
     reversed_trip = flag(F.col("dropoff_date") < F.col("pickup_date"))
     return latest.select(
         "search_id", "session_id", "searched_at",

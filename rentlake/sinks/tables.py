@@ -94,32 +94,35 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
         delete_scratch(spark, staging)
 
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, partition_col: str) -> None:
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
+                  partition_col: str) -> list:
     """Delete the table rows whose key is in ``batch`` and insert the batch rows.
 
-    ``batch`` must be unique on ``key`` and carry ``partition_col``. Only the
-    partitions holding batch rows or old versions of batch keys are rewritten;
-    the list of those partition values (months) is the only data collected.
+    ``batch`` must be unique on ``key`` (one column or several) and carry
+    ``partition_col``. Only the partitions holding batch rows or old versions
+    of batch keys are rewritten; the list of those partition values (months,
+    days) is the only data collected, and it is returned.
     """
     schema = batch.schema
     if not table_exists(spark, path):
         overwrite_table(batch, path, partition_col)
-        return
+        return [r[0] for r in read_table(spark, path, schema).select(partition_col).distinct().collect()]
     target = read_table(spark, path, schema)
     staged_batch_path = scratch_path(spark, "batch")
     try:
         # Materialize the batch once: it is used for its keys, its partitions and its rows.
         batch.write.mode("overwrite").parquet(staged_batch_path)
         staged_batch = read_table(spark, staged_batch_path, schema)
-        keys = staged_batch.select(key).distinct()
-        old_parts = target.join(keys, key, "left_semi").select(partition_col, F.lit(False).alias("new"))
+        keys = staged_batch.select(*([key] if isinstance(key, str) else key)).distinct()
+        old_parts = target.join(keys, keys.columns, "left_semi").select(partition_col, F.lit(False).alias("new"))
         new_parts = staged_batch.select(partition_col, F.lit(True).alias("new"))
         parts = old_parts.union(new_parts).groupBy(partition_col).agg(F.max("new").alias("new")).collect()
         if not parts:
-            return
+            return []
         touched = [r[0] for r in parts]
-        kept = target.filter(F.col(partition_col).isin(touched)).join(keys, key, "left_anti")
+        kept = target.filter(F.col(partition_col).isin(touched)).join(keys, keys.columns, "left_anti")
         replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema,
                            surely_present=[r[0] for r in parts if r[1]])
+        return touched
     finally:
         delete_scratch(spark, staged_batch_path)
