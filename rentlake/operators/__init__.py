@@ -1,11 +1,11 @@
 """Reusable DataFrame operators; each takes column names so it works on any table."""
 
-from rentlake.operators.dedup import dedup_latest
+from rentlake.operators.dedup import dedup_latest, version_order
 from rentlake.operators.joins import attach_counts, attach_scalars, left_join_fanout
 from rentlake.operators.windows import range_counts
-from rentlake.operators.stats import zscore_outliers
+from rentlake.operators.stats import rank_quantiles, zscore_outliers
 
 __all__ = [
-    "dedup_latest", "attach_counts", "attach_scalars", "left_join_fanout",
-    "range_counts", "zscore_outliers",
+    "dedup_latest", "version_order", "attach_counts", "attach_scalars", "left_join_fanout",
+    "range_counts", "rank_quantiles", "zscore_outliers",
 ]

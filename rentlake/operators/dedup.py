@@ -27,11 +27,20 @@ def dedup_latest(
     shuffle or a single reducer.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*version_order(df, keys, newest_first, tiebreak))
+    rn = "__version_rank"
+    return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
+
+
+def version_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    newest_first: Sequence[Column | str],
+    tiebreak: Sequence[str] | None = None,
+) -> list[Column]:
+    """The sort order of ``dedup_latest``, newest version first, as a list of sort columns."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in newest_first]
     named = {c for c in newest_first if isinstance(c, str)}
     if tiebreak is None:
         tiebreak = [c for c in df.columns if c not in keys and c not in named]
-    ordering = [c.desc_nulls_last() for c in order_cols] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    rn = "__version_rank"
-    return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
+    return [c.desc_nulls_last() for c in order_cols] + [F.col(c).asc_nulls_last() for c in tiebreak]

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_counts(parent: DataFrame, child: DataFrame, key: str, name: str) -> DataFrame:
-    """Left-join the number of child rows per key onto the parent; 0 when there are none.
+def attach_counts(parent: DataFrame, child: DataFrame, key: str | list[str], name: str) -> DataFrame:
+    """Left-join the number of child rows per key (one column or several) onto the parent; 0 when
+    there are none or the key holds a NULL.
 
     The child is aggregated before the join (partial aggregation on the map
     side), so a hot key reaches the join as one row and two child tables never
     multiply each other.
     """
-    counts = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return parent.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
+    keys = [key] if isinstance(key, str) else list(key)
+    present = child
+    for k in keys:
+        present = present.filter(F.col(k).isNotNull())
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return parent.join(counts, keys, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long")))
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

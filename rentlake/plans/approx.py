@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards over very large volumes.
 
 Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch
-behind ``percentile_approx``; both merge partial sketches across partitions,
-so no group is ever collected whole. Route counts are exact (a partially
+behind ``percentile_approx`` (exact ranks for small groups); both merge
+partial sketches across partitions, so no large group is ever collected whole. Route counts are exact (a partially
 aggregated count and a top-k), which satisfies any approximate bound.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.operators import rank_quantiles
+
 # Relative standard deviation of the distinct-count sketch; the reported error
 # bound is 5%, five standard deviations away.
 DISTINCT_RSD = 0.01
@@ -30,20 +32,17 @@ def approx_distinct_users_by_country(fct_sessions: DataFrame) -> DataFrame:
 def approx_searches_per_session_quantiles(fct_sessions: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of searches per searching session."""
     searching = fct_sessions.filter(F.col("total_searches") > 0)
-    return searching.agg(
-        F.count(F.lit(1)).alias("sessions"), F.percentile_approx("total_searches", QUANTILES, QUANTILE_ACCURACY)
-        .alias("__q")
-    ).select("sessions", *[F.col("__q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    out = rank_quantiles(searching, "total_searches", [], QUANTILES, ["p50", "p90", "p99"], "sessions",
+                         QUANTILE_ACCURACY)
+    return out.select("sessions", *[F.col(n).cast("long").alias(n) for n in ["p50", "p90", "p99"]])
 
 
 def approx_booking_amount_quantiles(stg_bookings: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of positive booking totals per currency."""
     positive = stg_bookings.filter(F.col("total_amount") > 0)
-    return positive.groupBy("currency").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.percentile_approx("total_amount", QUANTILES, QUANTILE_ACCURACY).alias("__q"),
-    ).select("currency", "bookings",
-             *[F.col("__q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    out = rank_quantiles(positive, "total_amount", ["currency"], QUANTILES, ["p50", "p90", "p99"], "bookings",
+                         QUANTILE_ACCURACY)
+    return out.select("currency", "bookings", *[F.col(n).cast("decimal(18,2)").alias(n) for n in ["p50", "p90", "p99"]])
 
 
 def approx_top_routes(stg_searches: DataFrame, k: int = 20) -> DataFrame:

@@ -17,19 +17,24 @@ def non_bot(df: DataFrame) -> DataFrame:
     return df.filter(~flag(F.col("is_bot")))
 
 
-def enrich_sessions(stg_sessions: DataFrame, stg_searches: DataFrame, stg_bookings: DataFrame) -> DataFrame:
+def enrich_sessions(stg_sessions: DataFrame, stg_searches: DataFrame, stg_bookings: DataFrame,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Non-bot sessions with their number of searches and bookings and has_* flags.
 
     Each child table is counted per session before the join, so searches and
-    bookings never multiply each other. Bookings of any status count.
+    bookings never multiply each other. Bookings of any status count. ``by``
+    names extra columns, present in all three inputs, that children must also
+    match on (a snapshot day, say); they are kept at the end.
     """
-    sessions = non_bot(stg_sessions).select(*SESSION_FACT_COLUMNS[:11])
-    with_counts = attach_counts(sessions, stg_searches.select("session_id"), "session_id", "total_searches")
-    with_counts = attach_counts(with_counts, stg_bookings.select("session_id"), "session_id", "total_bookings")
+    keys = ["session_id", *by]
+    sessions = non_bot(stg_sessions).select(*SESSION_FACT_COLUMNS[:11], *by)
+    with_counts = attach_counts(sessions, stg_searches.select(*keys), keys, "total_searches")
+    with_counts = attach_counts(with_counts, stg_bookings.select(*keys), keys, "total_bookings")
     return with_counts.select(
         *SESSION_FACT_COLUMNS[:13],
         (F.col("total_searches") > 0).alias("has_search"),
         (F.col("total_bookings") > 0).alias("has_booking"),
+        *by,
     )
 
 
@@ -44,9 +49,9 @@ def partner_attributes(stg_partners: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_attributes(stg_cancellations: DataFrame) -> DataFrame:
+def cancellation_attributes(stg_cancellations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cancellation columns carried on a booking, keyed by booking_id."""
-    return stg_cancellations.select(
+    return stg_cancellations.select(*keep,
         "booking_id", "cancellation_id", "cancelled_at",
         F.col("reason").alias("cancellation_reason"),
         "cancelled_by", "refund_amount", "refund_status", "days_before_pickup", "is_late_cancellation",
@@ -96,27 +101,32 @@ def enrich_bookings(stg_bookings: DataFrame, stg_partners: DataFrame, stg_cancel
     return valid_revenue(joined).select(*ENRICHED_BOOKING_COLUMNS)
 
 
-def preferred_cancellation(stg_cancellations: DataFrame) -> DataFrame:
-    """One cancellation per booking: the latest cancelled_at, then the smallest cancellation_id."""
-    c = cancellation_attributes(stg_cancellations)
+def preferred_cancellation(stg_cancellations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One cancellation per booking (and ``by`` columns): the latest cancelled_at, then the
+    smallest cancellation_id."""
+    c = cancellation_attributes(stg_cancellations, by)
+    skip = ("booking_id", "cancelled_at", "cancellation_id", *by)
     return dedup_latest(
         c.filter(F.col("booking_id").isNotNull()),
-        "booking_id",
+        ["booking_id", *by],
         ["cancelled_at"],
-        tiebreak=["cancellation_id"] + [x for x in c.columns if x not in ("booking_id", "cancelled_at", "cancellation_id")],
+        tiebreak=["cancellation_id"] + [x for x in c.columns if x not in skip],
     )
 
 
-def collapsed_bookings(stg_bookings: DataFrame, stg_partners: DataFrame, stg_cancellations: DataFrame) -> DataFrame:
+def collapsed_bookings(stg_bookings: DataFrame, stg_partners: DataFrame, stg_cancellations: DataFrame,
+                       by: tuple[str, ...] = ()) -> DataFrame:
     """Enriched bookings collapsed to one row per booking_id, in enriched column order.
 
     Equal to collapsing ``enrich_bookings`` by keeping, per booking, the row with
     the latest cancelled_at and then the smallest cancellation_id; it picks the
     cancellation first (a partial-aggregated dedup), so the join is one-to-one
-    and never fans out.
+    and never fans out. ``by`` names extra columns of bookings and
+    cancellations that must also match (a snapshot day, say); they are kept at
+    the end.
     """
     joined = _bookings_with_partner(stg_bookings, stg_partners).join(
-        preferred_cancellation(stg_cancellations), "booking_id", "left"
+        preferred_cancellation(stg_cancellations, by), ["booking_id", *by], "left"
     )
     joined = joined.withColumn("has_cancellation", F.col("cancellation_id").isNotNull())
-    return valid_revenue(joined).select(*ENRICHED_BOOKING_COLUMNS)
+    return valid_revenue(joined).select(*ENRICHED_BOOKING_COLUMNS, *by)

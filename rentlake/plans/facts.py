@@ -78,10 +78,13 @@ class FactTable:
         """Upsert the rows at or after the table's current high-water mark; returns the mark used."""
         spark = rows.sparkSession
         mark = self.watermark(spark, rows)
-        batch = rows.filter(F.col(self.ts) >= F.lit(mark).cast("timestamp_ntz"))
-        upsert_by_key(spark, self.prepare(batch), self.path, self.key, self.partition)
+        self.upsert(rows.filter(F.col(self.ts) >= F.lit(mark).cast("timestamp_ntz")))
         return mark
 
+    def upsert(self, batch: DataFrame) -> None:
+        """Replace the rows of the batch's keys by the batch rows (unique on the key)."""
+        upsert_by_key(batch.sparkSession, self.prepare(batch), self.path, self.key, self.partition)
+
     def read(self, spark: SparkSession, schema_rows: DataFrame) -> DataFrame:
         return _strip(read_table(spark, self.path, self.prepare(schema_rows).schema), self.columns)
 

@@ -4,24 +4,31 @@ A job reads the five raw tables (``<tables_dir>/raw_*.parquet``), builds the
 models it needs and returns the result as a lazy DataFrame. Jobs that write
 tables put them under the session's warehouse root
 (``rentlake.warehouse.dir``, else ``<spark.sql.warehouse.dir>/rentlake``),
-one folder per job so that independent jobs never overwrite each other.
+one folder per job and input location so that independent jobs never
+overwrite each other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh
+from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh, replay
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
 
 
-def job_path(spark: SparkSession, job: str, table: str) -> str:
-    """Where ``job`` keeps ``table``."""
-    return f"{warehouse_root(spark)}/{job}/{table}"
+def job_path(spark: SparkSession, tables_dir: str, job: str, table: str = "") -> str:
+    """Where ``job`` keeps ``table`` when it reads the raw tables under ``tables_dir``.
+
+    Targets are kept apart per input location, so that jobs run over two
+    different sets of raw tables never load into each other's tables.
+    """
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{job}/{source}" + (f"/{table}" if table else "")
 
 
 # Staging and intermediate models -------------------------------------------------
@@ -66,26 +73,26 @@ def enrich_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_dim_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the partner dimension and return it as read back."""
     m = Models.from_dir(spark, tables_dir)
-    return overwrite_table(m.dim_partners, job_path(spark, "build_dim_partners", "dim_partners"))
+    return overwrite_table(m.dim_partners, job_path(spark, tables_dir, "build_dim_partners", "dim_partners"))
 
 
 def build_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the user dimension and return it as read back."""
     m = Models.from_dir(spark, tables_dir)
-    return overwrite_table(m.dim_users, job_path(spark, "build_dim_users", "dim_users"))
+    return overwrite_table(m.dim_users, job_path(spark, tables_dir, "build_dim_users", "dim_users"))
 
 
 def load_fct_sessions_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the session fact with a full build and return it as read back."""
     m = Models.from_dir(spark, tables_dir)
-    table = facts.session_fact(job_path(spark, "load_fct_sessions_full", "fct_sessions"))
+    table = facts.session_fact(job_path(spark, tables_dir, "load_fct_sessions_full", "fct_sessions"))
     return table.load_full(m.fct_sessions)
 
 
 def load_fct_bookings_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the booking fact with a full build and return it as read back."""
     m = Models.from_dir(spark, tables_dir)
-    table = facts.booking_fact(job_path(spark, "load_fct_bookings_full", "fct_bookings"))
+    table = facts.booking_fact(job_path(spark, tables_dir, "load_fct_bookings_full", "fct_bookings"))
     return table.load_full(m.fct_bookings)
 
 
@@ -257,33 +264,33 @@ def revenue_share_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agg_conversion_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the conversion mart and return it as read back."""
     mart = marts.agg_conversion_by_segment(Models.from_dir(spark, tables_dir).fct_sessions)
-    return overwrite_table(mart, job_path(spark, "agg_conversion_by_segment", "agg_conversion_by_segment"))
+    return overwrite_table(mart, job_path(spark, tables_dir, "agg_conversion_by_segment", "agg_conversion_by_segment"))
 
 
 def agg_partner_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the partner KPI mart and return it as read back."""
     m = Models.from_dir(spark, tables_dir)
     mart = marts.agg_partner_kpis(m.dim_partners, m.fct_bookings)
-    return overwrite_table(mart, job_path(spark, "agg_partner_kpis", "agg_partner_kpis"))
+    return overwrite_table(mart, job_path(spark, tables_dir, "agg_partner_kpis", "agg_partner_kpis"))
 
 
 def agg_partner_operational_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the partner operations mart and return it as read back."""
     mart = marts.agg_partner_operational_quality(Models.from_dir(spark, tables_dir).fct_bookings)
-    return overwrite_table(mart, job_path(spark, "agg_partner_operational_quality",
+    return overwrite_table(mart, job_path(spark, tables_dir, "agg_partner_operational_quality",
                                           "agg_partner_operational_quality"))
 
 
 def protect_pii_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the user dimension with pseudonymized user ids and return it as read back."""
     shared = privacy.pseudonymize(Models.from_dir(spark, tables_dir).dim_users)
-    return overwrite_table(shared, job_path(spark, "protect_pii_users", "dim_users_shared"))
+    return overwrite_table(shared, job_path(spark, tables_dir, "protect_pii_users", "dim_users_shared"))
 
 
 def protect_pii_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the session fact with pseudonymized user ids and return it as read back."""
     shared = privacy.pseudonymize(Models.from_dir(spark, tables_dir).fct_sessions)
-    return overwrite_table(shared, job_path(spark, "protect_pii_sessions", "fct_sessions_shared"))
+    return overwrite_table(shared, job_path(spark, tables_dir, "protect_pii_sessions", "fct_sessions_shared"))
 
 
 def mask_partner_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +313,7 @@ def load_fct_sessions_incremental(spark: SparkSession, tables_dir: str) -> DataF
     """Session fact built from rows that arrived before the first cut-off, then refreshed
     incrementally from its high-water mark over all rows."""
     m = Models.from_dir(spark, tables_dir)
-    table = facts.session_fact(job_path(spark, "load_fct_sessions_incremental", "fct_sessions"))
+    table = facts.session_fact(job_path(spark, tables_dir, "load_fct_sessions_incremental", "fct_sessions"))
     return refresh.incremental_after_history(table, m.raw, refresh.session_rows, FIRST_RUN_CUTOFF)
 
 
@@ -314,24 +321,24 @@ def load_fct_bookings_incremental(spark: SparkSession, tables_dir: str) -> DataF
     """Booking fact built from rows that arrived before the first cut-off, then refreshed
     incrementally from its high-water mark over all rows."""
     m = Models.from_dir(spark, tables_dir)
-    table = facts.booking_fact(job_path(spark, "load_fct_bookings_incremental", "fct_bookings"))
+    table = facts.booking_fact(job_path(spark, tables_dir, "load_fct_bookings_incremental", "fct_bookings"))
     return refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
 
 
 def backfill_fct_sessions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the daily session refresh over every arrival day from an empty target."""
     raw = Models.from_dir(spark, tables_dir).raw
-    table = facts.session_fact(job_path(spark, "backfill_fct_sessions_daily", "fct_sessions"))
+    table = facts.session_fact(job_path(spark, tables_dir, "backfill_fct_sessions_daily", "fct_sessions"))
     _empty_target(table, refresh.session_rows(raw))
-    return refresh.daily_backfill(table, raw, refresh.session_rows, [raw.sessions, raw.searches, raw.bookings])
+    return refresh.daily_backfill(table, raw, replay.session_upserts, [raw.sessions, raw.searches, raw.bookings])
 
 
 def backfill_fct_bookings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the daily booking refresh over every arrival day from an empty target."""
     raw = Models.from_dir(spark, tables_dir).raw
-    table = facts.booking_fact(job_path(spark, "backfill_fct_bookings_daily", "fct_bookings"))
+    table = facts.booking_fact(job_path(spark, tables_dir, "backfill_fct_bookings_daily", "fct_bookings"))
     _empty_target(table, refresh.booking_rows(raw))
-    return refresh.daily_backfill(table, raw, refresh.booking_rows, [raw.bookings, raw.cancellations])
+    return refresh.daily_backfill(table, raw, replay.booking_upserts, [raw.bookings, raw.cancellations])
 
 
 def incremental_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,14 +351,14 @@ def incremental_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_fct_bookings_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental booking fact with every month from the repair cut-off rebuilt from a full build."""
     m = Models.from_dir(spark, tables_dir)
-    table = facts.booking_fact(job_path(spark, "repair_fct_bookings_months", "fct_bookings"))
+    table = facts.booking_fact(job_path(spark, tables_dir, "repair_fct_bookings_months", "fct_bookings"))
     refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
     return refresh.repair_months(spark, table, m.fct_bookings, REPAIR_CUTOFF)
 
 
 def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point: every model built, marts written, checks run; row count per model."""
-    return build.nightly_build(spark, tables_dir, f"{warehouse_root(spark)}/nightly_build")
+    return build.nightly_build(spark, tables_dir, job_path(spark, tables_dir, "nightly_build"))
 
 
 # Sharing -----------------------------------------------------------------------------------
@@ -359,7 +366,7 @@ def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the bot-burst sessions as a headered CSV folder and read it back as text."""
     result = suspected_bot_sessions_events(spark, tables_dir)
-    path = job_path(spark, "export_results_csv", "suspected_bot_sessions_events_csv")
+    path = job_path(spark, tables_dir, "export_results_csv", "suspected_bot_sessions_events_csv")
     export_csv(result, path)
     return read_exported_csv(spark, path, result.columns)
 

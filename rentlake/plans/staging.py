@@ -24,9 +24,10 @@ def latest_sessions(raw: DataFrame) -> DataFrame:
     return dedup_latest(raw, "session_id", ["started_at", "ingested_at"])
 
 
-def clean_sessions(latest: DataFrame) -> DataFrame:
-    """Casing, timing flag and duration on already deduplicated raw session rows."""
-    return latest.select(
+def clean_sessions(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Casing, timing flag and duration on already deduplicated raw session rows; ``keep``
+    names extra columns passed through."""
+    return latest.select(*keep,
         "session_id", "user_id", "started_at", "ended_at",
         lower_text("device").alias("device"),
         upper_text("country").alias("country"),
@@ -49,10 +50,11 @@ def stage_searches(raw: DataFrame) -> DataFrame:
     return stage_searches_from_latest(dedup_latest(raw, "search_id", ["searched_at", "ingested_at"]))
 
 
-def stage_searches_from_latest(latest: DataFrame) -> DataFrame:
-    """Cleaning and the reversed-trip filter on already deduplicated raw search rows."""
+def stage_searches_from_latest(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaning and the reversed-trip filter on already deduplicated raw search rows; ``keep``
+    names extra columns passed through."""
     reversed_trip = flag(F.col("dropoff_date") < F.col("pickup_date"))
-    return latest.select(
+    return latest.select(*keep,
         "search_id", "session_id", "searched_at",
         lower_text(trim_spaces("pickup_location")).alias("pickup_location"),
         lower_text(trim_spaces("dropoff_location")).alias("dropoff_location"),
@@ -68,10 +70,11 @@ def latest_bookings(raw: DataFrame) -> DataFrame:
     return dedup_latest(raw, "booking_id", ["booked_at", "ingested_at"])
 
 
-def clean_bookings(latest: DataFrame, high_amount: float = HIGH_AMOUNT) -> DataFrame:
-    """Casing and amount/date flags on already deduplicated raw booking rows."""
+def clean_bookings(latest: DataFrame, high_amount: float = HIGH_AMOUNT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Casing and amount/date flags on already deduplicated raw booking rows; ``keep`` names
+    extra columns passed through."""
     amount = F.col("total_amount")
-    return latest.select(
+    return latest.select(*keep,
         "booking_id", "session_id", "user_id", "partner_id", "booked_at",
         "pickup_date", "dropoff_date",
         lower_text(trim_spaces("pickup_location")).alias("pickup_location"),
@@ -96,8 +99,13 @@ def stage_bookings(raw: DataFrame, high_amount: float = HIGH_AMOUNT) -> DataFram
 def stage_cancellations(raw: DataFrame) -> DataFrame:
     """Latest version per cancellation_id; categories lower-cased; late flag when the
     cancellation came after pick-up (negative days)."""
-    latest = dedup_latest(raw, "cancellation_id", ["cancelled_at", "ingested_at"])
-    return latest.select(
+    return clean_cancellations(dedup_latest(raw, "cancellation_id", ["cancelled_at", "ingested_at"]))
+
+
+def clean_cancellations(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Casing and the late flag on already deduplicated raw cancellation rows; ``keep`` names
+    extra columns passed through."""
+    return latest.select(*keep,
         "cancellation_id", "booking_id", "cancelled_at",
         lower_text("reason").alias("reason"),
         lower_text("cancelled_by").alias("cancelled_by"),
