@@ -5,7 +5,7 @@ cancellations, partners) into cleaned staging models, enriched intermediates,
 dimensions and incrementally loaded facts; checks them with declarative
 data-quality rules; and answers the marketplace's business questions
 (funnels, partner revenue, cohort value, bot bursts, cancellation outliers,
-contract metrics) as DataFrame plans that Catalyst optimizes.
+governed business metrics) as DataFrame plans that Catalyst optimizes.
 
 Layout:
     functions/  column-level helpers (flags, casing, rounding, hashing)

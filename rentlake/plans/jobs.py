@@ -200,7 +200,7 @@ def defect_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.defect_profile(Models.from_dir(spark, tables_dir).raw)
 
 
-# Contract metrics --------------------------------------------------------------------
+# Governed business metrics --------------------------------------------------------------------
 
 def metric_valid_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid revenue by partner tier, partner country and booking status."""
@@ -239,7 +239,7 @@ def metric_observed_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six contract metrics at total grain."""
+    """The six governed business metrics at total grain."""
     m = Models.from_dir(spark, tables_dir)
     return metrics.metric_totals(m.fct_sessions, m.fct_bookings, analyses.observed_ltv(m.dim_users, m.fct_bookings))
 

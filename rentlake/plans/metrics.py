@@ -1,4 +1,4 @@
-"""Contract metrics at any grain, and the revenue shares and gross amount beside them.
+"""Governed business metrics at any grain, and the revenue shares and gross amount beside them.
 
 An empty ``dims`` list gives the total. Fractions are unrounded doubles; money
 sums are decimal(38,2).
@@ -112,7 +112,7 @@ def revenue_share_by_partner(fct_bookings: DataFrame) -> DataFrame:
 
 
 def metric_totals(fct_sessions: DataFrame, fct_bookings: DataFrame, ltv: DataFrame) -> DataFrame:
-    """All six contract metrics at total grain, in one row."""
+    """All six governed business metrics at total grain, in one row."""
     bookings = fct_bookings.agg(
         with_decimal38(F.sum("valid_revenue_amount")).alias("valid_revenue"),
         ratio(F.count_if(is_cancelled()), F.count(F.lit(1))).alias("cancellation_rate"),
