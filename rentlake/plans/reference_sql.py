@@ -407,7 +407,7 @@ DEFECT_PROFILE_SQL = " UNION ALL ".join([
         ("invalid_commission", "NOT (commission_rate BETWEEN 0.05 AND 0.30)")]),
 ])
 
-# Contract metrics ---------------------------------------------------------------------
+# Governed business metrics ---------------------------------------------------------------------
 
 _CANCELLED = "(booking_status = 'cancelled' OR has_cancellation)"
 
