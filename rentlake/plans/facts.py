@@ -81,9 +81,12 @@ class FactTable:
         self.upsert(rows.filter(F.col(self.ts) >= F.lit(mark).cast("timestamp_ntz")))
         return mark
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Replace the rows of the batch's keys by the batch rows (unique on the key)."""
-        upsert_by_key(batch.sparkSession, self.prepare(batch), self.path, self.key, self.partition)
+    def upsert(self, batch: DataFrame, batch_is_stored: bool = False) -> None:
+        """Replace the rows of the batch's keys by the batch rows (unique on the key).
+
+        ``batch_is_stored``: the batch is a plain read of stored files, no staging needed.
+        """
+        upsert_by_key(batch.sparkSession, self.prepare(batch), self.path, self.key, self.partition, batch_is_stored)
 
     def read(self, spark: SparkSession, schema_rows: DataFrame) -> DataFrame:
         return _strip(read_table(spark, self.path, self.prepare(schema_rows).schema), self.columns)

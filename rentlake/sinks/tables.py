@@ -95,24 +95,29 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
-                  partition_col: str) -> list:
+                  partition_col: str, batch_is_stored: bool = False) -> list:
     """Delete the table rows whose key is in ``batch`` and insert the batch rows.
 
     ``batch`` must be unique on ``key`` (one column or several) and carry
     ``partition_col``. Only the partitions holding batch rows or old versions
     of batch keys are rewritten; the list of those partition values (months,
-    days) is the only data collected, and it is returned.
+    days) is the only data collected, and it is returned. ``batch_is_stored``
+    says the batch is already a plain read of stored files (not of ``path``),
+    so it need not be staged again.
     """
     schema = batch.schema
     if not table_exists(spark, path):
         overwrite_table(batch, path, partition_col)
         return [r[0] for r in read_table(spark, path, schema).select(partition_col).distinct().collect()]
     target = read_table(spark, path, schema)
-    staged_batch_path = scratch_path(spark, "batch")
+    staged_batch_path = None if batch_is_stored else scratch_path(spark, "batch")
     try:
         # Materialize the batch once: it is used for its keys, its partitions and its rows.
-        batch.write.mode("overwrite").parquet(staged_batch_path)
-        staged_batch = read_table(spark, staged_batch_path, schema)
+        if staged_batch_path is None:
+            staged_batch = batch
+        else:
+            batch.write.mode("overwrite").parquet(staged_batch_path)
+            staged_batch = read_table(spark, staged_batch_path, schema)
         keys = staged_batch.select(*([key] if isinstance(key, str) else key)).distinct()
         old_parts = target.join(keys, keys.columns, "left_semi").select(partition_col, F.lit(False).alias("new"))
         new_parts = staged_batch.select(partition_col, F.lit(True).alias("new"))
@@ -125,4 +130,5 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
                            surely_present=[r[0] for r in parts if r[1]])
         return touched
     finally:
-        delete_scratch(spark, staged_batch_path)
+        if staged_batch_path is not None:
+            delete_scratch(spark, staged_batch_path)
