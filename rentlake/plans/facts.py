@@ -68,7 +68,7 @@ class FactTable:
 
     def load_full(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return the table as read back."""
-        written = overwrite_table(self.prepare(rows), self.path, self.partition)
+        written = overwrite_table(self.prepare(rows), self.path, self.partition, cluster_by=[self.key])
         return _strip(written, self.columns)
 
     def watermark(self, spark: SparkSession, schema_rows: DataFrame) -> dt.datetime:

@@ -34,9 +34,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as read back from storage."""
+def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
+    """Replace the whole table at ``path`` and return it as read back from storage.
+
+    With ``cluster_by`` (say, the table key) the rows are first range-partitioned
+    on (partition column, cluster columns): each write task then covers one or
+    two partitions, so a partition gets a few large files instead of one small
+    file from every task, and a large partition is still spread over many
+    tasks. Adaptive execution sizes the ranges.
+    """
     spark = df.sparkSession
+    if partition_col and cluster_by:
+        df = df.repartitionByRange(partition_col, *cluster_by)
     writer = df.write.mode("overwrite")
     if partition_col:
         # Static mode: a full rebuild must also drop partitions that no longer exist.
