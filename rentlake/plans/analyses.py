@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import flag, money_avg_half_up, month_start, pct_half_up, with_decimal38
-from rentlake.operators import range_counts, zscore_outliers
+from rentlake.operators import attach_scalars, range_counts, zscore_outliers
 
 BOT_WINDOW_SECONDS = 300
 BOT_THRESHOLD = 50
@@ -42,11 +42,11 @@ def trailing_days_filter(fct_bookings: DataFrame, ts: str, days: int) -> DataFra
     """Rows whose date lies in the last ``days`` calendar dates of the data, inclusive.
 
     The anchor is the latest date over all rows, found by a one-row aggregate
-    that Spark evaluates as a scalar subquery.
+    attached to every row by broadcast.
     """
     anchor = fct_bookings.agg(F.max(F.to_date(ts)).alias("__anchor"))
     return (
-        fct_bookings.crossJoin(F.broadcast(anchor))
+        attach_scalars(fct_bookings, anchor)
         .filter(F.to_date(ts) >= F.date_sub(F.col("__anchor"), days - 1))
         .drop("__anchor")
     )

@@ -123,6 +123,6 @@ def metric_totals(fct_sessions: DataFrame, fct_bookings: DataFrame, ltv: DataFra
         ratio(F.count_if(F.col("has_booking")), F.count_if(F.col("has_search"))).alias("search_conversion"),
     )
     users = ltv.agg(with_decimal38(F.sum("observed_ltv")).alias("observed_ltv_total"))
-    return bookings.crossJoin(sessions).crossJoin(users).select(
+    return attach_scalars(attach_scalars(bookings, sessions), users).select(
         "valid_revenue", "session_conversion", "search_conversion", "cancellation_rate", "avg_ticket",
         "observed_ltv_total")

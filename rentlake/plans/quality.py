@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import flag
+from rentlake.operators import attach_scalars
 
 # Required columns of each model (the not-null suite).
 NOT_NULL = {
@@ -281,11 +282,11 @@ def defect_profile(raw) -> DataFrame:
     frames = []
     for table, (df, key, checks) in row_checks.items():
         counts = df.agg(*[F.count_if(flag(cond)).alias(n) for n, cond in checks.items()])
-        one = _repeat_and_version_counts(df, key).crossJoin(counts)
+        one = attach_scalars(_repeat_and_version_counts(df, key), counts)
         names = base + list(checks)
         if table in orphans:
             name, orphan = orphans[table]
-            one = one.crossJoin(orphan.withColumnRenamed("n", name))
+            one = attach_scalars(one, orphan.withColumnRenamed("n", name))
             names.append(name)
         frames.append(_profile_rows(table, one, names))
     return _union(frames)
