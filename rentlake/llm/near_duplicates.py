@@ -139,12 +139,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     unsettled = written(grouped.groupBy("bucket").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
                         .where("lowest < highest").select("bucket"), "unsettled")
     contested = written(grouped.join(unsettled, "bucket").select("id", "group").distinct(), "contested")
-    sets = annotate(candidates.join(contested.select("id"), "id", "left_semi"), "text", "tokens", T.ArrayType(T.LongType()),
-                    lambda t: pa.array([s.view(np.int64) for s in shingle_sets(t, width)], pa.list_(pa.int64())), ["id"])
-    pairs = candidate_pairs(written(by_rarity(written(sets, "sets")), "ordered"), percent)
-    across = (pairs.join(contested.withColumnsRenamed({"id": "a", "group": "a_group"}), "a")
-              .join(contested.withColumnsRenamed({"id": "b", "group": "b_group"}), "b")
-              .where("a_group != b_group").select("a", "b").distinct())
+    sets = annotate(candidates.join(contested, "id"), "text", "tokens", T.ArrayType(T.LongType()),
+                    lambda t: pa.array([s.view(np.int64) for s in shingle_sets(t, width)], pa.list_(pa.int64())), ["id", "group"])
+    across = candidate_pairs(written(by_rarity(written(sets, "sets")), "ordered"), percent)
     more = written(_similar(across, candidates, width, percent), "similar")
     components = component_labels(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
