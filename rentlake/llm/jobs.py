@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.near_duplicates import near_duplicates
+from rentlake.llm.secrets import KINDS, find_secrets
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,14 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("test_passages.items").cast("long").alias("n_items"),
         sha256(F.array_join("test_passages.items", ",")).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("test_passages.n_words"))).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain secrets of every document by kind, with a digest, and all spans including those in encoded text."""
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    plain = F.filter("secrets", lambda s: s.layers == "")
+    return find_secrets(read_table(spark, tables_dir, "documents"), keep=["doc_id"]).select(
+        "doc_id", *[F.size(F.filter(plain, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        sha256(spans(plain)).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
