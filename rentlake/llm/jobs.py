@@ -15,6 +15,7 @@ from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.near_duplicates import near_duplicates
 from rentlake.llm.secrets import KINDS, find_secrets
+from rentlake.llm.toxicity import fit_on_labels, score_toxicity
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,7 +64,22 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def spans(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def of_kind(kind: str) -> Column:
+        return F.filter(plain, lambda s: s.kind == kind)
+
     plain = F.filter("secrets", lambda s: s.layers == "")
     return find_secrets(read_table(spark, tables_dir, "documents"), keep=["doc_id"]).select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
         sha256(spans(plain)).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels of three quarters of the ids.
+
+    The quarter whose ids have the remainder 2 is held out for measuring accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_on_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model, name="score", keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
