@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.near_duplicates import near_duplicates
-from rentlake.llm.secrets import KINDS, find_secrets
+from rentlake.llm.secret_scan import KINDS, find_secrets
 from rentlake.llm.toxicity import fit_on_labels, score_toxicity
 
 

@@ -107,16 +107,12 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """A model from labelled texts, calibrated on savings that dictionaries without the text itself make."""
-    x, y = [], []
-    for fold in (0, 1):
-        half = train_dictionaries(toxic[fold::2], ordinary[fold::2])
-        for label, texts in ((1.0, toxic[1 - fold::2]), (0.0, ordinary[1 - fold::2])):
-            x += [half.features(t) for t in texts]
-            y += [label] * len(texts)
-    model = train_dictionaries(toxic, ordinary)
-    x, y = np.array(x).reshape(-1, len(model.weights)), np.array(y)
-    for _ in range(30 if toxic and ordinary else 0):  # Newton's method, with a slight pull towards zero
+    """A model from labelled texts: two of three train the dictionaries, the others calibrate the scores."""
+    learnt, held = [[t for i, t in enumerate(texts) if i % 3 != 2] for texts in (toxic, ordinary)], [toxic[2::3], ordinary[2::3]]
+    model = train_dictionaries(*learnt)
+    x = np.array([model.features(t) for texts in held for t in texts]).reshape(-1, len(model.weights))
+    y = np.repeat([1.0, 0.0], [len(texts) for texts in held])
+    for _ in range(30 if all(held) else 0):  # Newton's method, with a slight pull towards zero
         p = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
         slope = x.T @ (y - p) - 0.1 * model.weights
         model.weights = model.weights + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(x.shape[1]), slope)
