@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
+from rentlake.llm.licences import find_licences
+from rentlake.llm.main_text import main_texts
 from rentlake.llm.near_duplicates import near_duplicates
+from rentlake.llm.quality_rules import MEASURES, order_rules, rejected_by, text_of
 from rentlake.llm.secret_scan import KINDS, find_secrets
 from rentlake.llm.toxicity import fit_on_labels, score_toxicity
 
@@ -83,3 +86,30 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_on_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return score_toxicity(docs, model, name="score", keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetitions in every document, and the verdict of the quality rules.
+
+    ``base_failed`` marks documents of fewer than 50 words, and those of which more
+    than half the words are repeated.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    rules = order_rules(docs)
+    counts = docs.select("doc_id", *[count(text_of("text")).cast("long").alias(name) for name, count in MEASURES.items()])
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = counts.withColumn("rejected_by", rejected_by(rules, F.col))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"), (~base_failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or contains, each once and in alphabetical order."""
+    found = find_licences(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"),
+                        F.array_join(F.array_sort(F.array_distinct("licences.licence")), ",").alias("licences"))
