@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.licences import find_licences
+from rentlake.llm.line_dedup import remove_repeated_lines
 from rentlake.llm.main_text import main_texts
 from rentlake.llm.near_duplicates import near_duplicates
 from rentlake.llm.quality_rules import MEASURES, order_rules, rejected_by, text_of
@@ -113,3 +114,9 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_licences(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
     return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"),
                         F.array_join(F.array_sort(F.array_distinct("licences.licence")), ",").alias("licences"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text less the lines that resemble earlier ones, with the number of lines removed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, removed="n_removed").select("doc_id", "n_removed", "text")

@@ -80,7 +80,7 @@ def _sketches(texts: pa.Array, width: int) -> pa.Array:
          pa.array(list(buckets.view(np.int64)), pa.list_(pa.int64()))], names=SKETCH.names)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose texts are similar enough, by their full shingle sets."""
     both = (pairs.join(texts.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
             .join(texts.withColumnsRenamed({"id": "a", "text": "a_text"}), "a"))
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     members = written(entries.join(shared, "bucket"), "members")
     candidates = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
     stars = members.where("id > lowest").select(F.col("lowest").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(_similar(stars, candidates, width, percent), "similar")
+    links = written(similar_pairs(stars, candidates, width, percent), "similar")
 
     groups = component_labels(links)
     grouped = written(members.join(groups, "id", "left")
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     sets = annotate(candidates.join(contested, "id"), "text", "tokens", T.ArrayType(T.LongType()),
                     lambda t: pa.array([s.view(np.int64) for s in shingle_sets(t, width)], pa.list_(pa.int64())), ["id", "group"])
     across = candidate_pairs(written(by_rarity(written(sets, "sets")), "ordered"), percent)
-    more = written(_similar(across, candidates, width, percent), "similar")
+    more = written(similar_pairs(across, candidates, width, percent), "similar")
     components = component_labels(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     labels = written(classes.select("set_key", "id").join(components, "id", "left")
