@@ -5,8 +5,9 @@ earlier line of any document has a Jaccard similarity of at least
 ``similarity`` with it. Lines with equal token sets form a class and are
 settled by grouping. For the others, each class orders its tokens by their
 rarity in the whole corpus. Similar classes share a token within a short
-prefix; the length and positional filters remove most of those that share one
-by chance, and the Jaccard similarity of the full sets decides.
+prefix; the length and positional filters, and a filter on how many tokens the
+sets must differ in at least, remove most of those that share one by chance. The
+Jaccard similarity of the full sets decides.
 
 The lines of a class that is known to be a repeat are compared no further, so
 a large group of variants costs about one comparison for each of them.
@@ -39,6 +40,7 @@ LINES = T.ArrayType(T.StructType([
     T.StructField("set", T.LongType()),
     T.StructField("set_check", T.LongType()),
     T.StructField("size", T.IntegerType()),
+    T.StructField("parity", T.LongType()),
     T.StructField("prefix", T.ArrayType(T.LongType())),
 ]))
 
@@ -99,17 +101,31 @@ def _sketches(texts: pa.Array, ranks: np.ndarray, percent: int) -> pa.Array:
         sums = np.add.reduceat(mixed(tokens + np.uint64(seed)), first) if len(first) else tokens
         return pa.array(sums.view(np.int64))
 
+    # Bit i of the parity tells whether the set has an odd number of tokens that fall on i.
+    bits = np.uint64(1) << (tokens & np.uint64(63))
+    parity = np.bitwise_xor.reduceat(bits, first) if len(first) else bits
     text = np.searchsorted(starts, numbers, side="right") - 1
     rows = pa.StructArray.from_arrays(
         [pa.array((numbers - starts[text]).astype(np.int32)), key(1), key(2**40), pa.array(size.astype(np.int32)),
+         pa.array(parity.view(np.int64)),
          pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), pa.array(tokens[in_prefix].view(np.int64)))],
         names=LINES.elementType.names)
     return pa.ListArray.from_arrays(np.searchsorted(numbers, starts).astype(np.int32), rows)
 
 
+def _may_match(pairs: DataFrame, percent: int) -> DataFrame:
+    """The sets of the pairs (a, b) that share a token, a being earlier, and that no filter excludes."""
+    enough = least_overlap("a.size", "b.size", percent)
+    overlap = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return (pairs.where((overlap >= enough) & (differing <= F.col("a.size") + F.col("b.size") - 2 * enough)
+                        & (F.col("a.first") < F.col("b.first")))
+            .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
+
+
 def _near_repeats(lines: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``set`` of each class that resembles a class with an earlier first line."""
-    entries = lines.select("set", "size", F.posexplode("prefix").alias("place", "token"))
+    entries = lines.select("set", "size", "parity", F.posexplode("prefix").alias("place", "token"))
     shared = written(entries.groupBy("token").agg(F.min("set").alias("lowest"), F.max("set").alias("highest"))
                      .where("lowest < highest").select("token"), "shared")
     met = written(entries.join(shared, "token").distinct(), "met")
@@ -123,17 +139,14 @@ def _near_repeats(lines: DataFrame, classes: DataFrame, texts: DataFrame, percen
         .select(F.explode(F.transform("wanted", lambda w: F.struct(w["set"].alias("id"), F.get("lines", w["at"]).alias("text")))).alias("line"))
         .select("line.*").dropDuplicates(["id"]), "line_texts")
 
-    earliest = written(members.groupBy("token").agg(F.min(F.struct("first", "set")).alias("earliest"))
-                       .select("token", F.col("earliest.set").alias("a")), "earliest")
-    to_earliest = members.join(earliest, "token").where("a != set").select("a", F.col("set").alias("b")).distinct()
+    earlier = F.struct("first", "set", "size", "place", "parity").alias("a")
+    later = F.struct("first", "set", "size", "place", "parity").alias("b")
+    earliest = written(members.groupBy("token").agg(F.min(earlier).alias("a")), "earliest")
+    to_earliest = _may_match(members.select("token", later).join(earliest, "token"), percent)
     repeats = written(similar_pairs(to_earliest, line_texts, WIDTH, percent).select(F.col("b").alias("set")).distinct(), "repeats")
 
-    later = members.join(repeats, "set", "left_anti").withColumnsRenamed(
-        {"set": "b", "size": "b_size", "place": "b_place", "first": "b_first"})
-    earlier = members.withColumnsRenamed({"set": "a", "size": "a_size", "place": "a_place", "first": "a_first"})
-    enough = least_overlap("a_size", "b_size", percent)
-    fits = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place")) >= enough
-    pairs = later.join(earlier, "token").where((F.col("a_first") < F.col("b_first")) & fits).select("a", "b").distinct()
+    open_members = members.join(repeats, "set", "left_anti").select("token", later)
+    pairs = _may_match(open_members.join(members.select("token", earlier), "token"), percent)
     return repeats.union(similar_pairs(pairs, line_texts, WIDTH, percent).select("b")).distinct()
 
 
