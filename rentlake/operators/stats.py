@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import round2
@@ -31,47 +30,32 @@ def zscore_outliers(df: DataFrame, value: str, k: float = 2.0, prefix: str = "")
     )
 
 
-# Groups up to this many values get exact ranks; larger ones use the sketch,
-# whose rank error (count / accuracy) then already fits the 1% rank window.
-EXACT_QUANTILES_UP_TO = 2000
-# Largest number of small groups whose counts are broadcast to the rows.
-BROADCAST_GROUP_LIMIT = 200_000
+# A quantile is looked up at these distances from it, and the one that hits the rank best is taken.
+QUANTILE_STEPS = [-0.02, -0.015, -0.01, -0.005, 0.0, 0.005, 0.01]
 
 
 def rank_quantiles(df: DataFrame, value: str, keys: list[str], quantiles: list[float], names: list[str],
                    count_name: str, accuracy: int = 10_000) -> DataFrame:
     """Per group of ``keys`` (or over all rows when ``keys`` is empty): the number of non-NULL
-    ``value``s and, for each quantile q, a value whose rank lies within 1% of n * q.
-
-    Large groups use ``percentile_approx``, a mergeable sketch built partially
-    on every partition, so no group is ever gathered in one task; its rank
-    error of n / ``accuracy`` fits the window once n exceeds a hundred or so.
-    Groups of at most ``EXACT_QUANTILES_UP_TO`` values instead take the value
-    at rank round(n * q) from a sort of that group alone, which is the rank
-    closest to n * q. With no keys the result is always one row, NULLs when
-    there are no values.
+    ``value``s and, for each quantile q, a value whose rank lies within 1% of n * q where there is one.
+
+    One aggregation with ``percentile_approx``, a mergeable sketch built
+    partially on every partition, serves groups of all sizes. It returns rank
+    ceil(n * p) for p. In a small group that can be a whole rank above n * q,
+    so the sketch is asked for a few p around q, and the count tells which of
+    their ranks is nearest. With no keys the result is always one row, NULLs
+    when there are no values.
     """
-    rows = df.filter(F.col(value).isNotNull())
-    pos = [F.greatest(F.lit(1), F.least(F.col("__n"), F.round(F.col("__n") * F.lit(q)).cast("long")))
-           for q in quantiles]
-    picks = [F.max(F.when(F.col("__pos") == p, F.col(value))).alias(f"__e{i}") for i, p in enumerate(pos)]
-    sketch = [F.count(F.lit(1)).alias("__n"), F.percentile_approx(value, quantiles, accuracy).alias("__q")]
-    small = F.col("__n") <= EXACT_QUANTILES_UP_TO
-    if not keys:
-        approx = rows.agg(*sketch)
-        few = attach_scalars(rows.select(value), approx.select("__n")).filter(small)
-        exact = few.withColumn("__pos", F.row_number().over(Window.orderBy(value))).agg(*picks)
-        out = attach_scalars(approx, exact)
-    else:
-        approx = rows.groupBy(*keys).agg(*sketch)
-        small_groups = approx.filter(small).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__n")
-        if small_groups.count() <= BROADCAST_GROUP_LIMIT:
-            small_groups = F.broadcast(small_groups)
-        on = [rows[k].eqNullSafe(small_groups[f"__k{i}"]) for i, k in enumerate(keys)]
-        few = rows.join(small_groups, on, "inner").select(*keys, value, "__n")
-        exact = (few.withColumn("__pos", F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
-                 .groupBy(*keys).agg(*picks))
-        out = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-            *[approx[k] for k in keys], "__n", "__q", *[f"__e{i}" for i in range(len(quantiles))])
-    return out.select(*keys, F.col("__n").cast("long").alias(count_name), *[
-        F.when(small, F.col(f"__e{i}")).otherwise(F.col("__q")[i]).alias(name) for i, name in enumerate(names)])
+    points = [[min(1.0, max(0.0, round(q + step, 6))) for step in QUANTILE_STEPS] for q in quantiles]
+    found = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.percentile_approx(value, [p for ps in points for p in ps], accuracy).alias("__q"))
+
+    def nearest(i: int) -> Column:
+        def choice(j: int, p: float) -> Column:
+            rank = F.greatest(F.lit(1), F.ceil(F.round(F.col("__n") * F.lit(p), 6)))
+            return F.struct(F.abs(rank - F.col("__n") * F.lit(quantiles[i])).alias("distance"),
+                            F.get("__q", F.lit(i * len(QUANTILE_STEPS) + j)).alias("value"))
+
+        return F.array_min(F.array(*[choice(j, p) for j, p in enumerate(points[i])]))["value"]
+
+    return found.select(*keys, F.col("__n").alias(count_name), *[nearest(i).alias(name) for i, name in enumerate(names)])

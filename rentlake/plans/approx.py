@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards over very large volumes.
 
 Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch
-behind ``percentile_approx`` (exact ranks for small groups); both merge
-partial sketches across partitions, so no large group is ever collected whole. Route counts are exact (a partially
+behind ``percentile_approx``; both merge partial sketches across partitions, so
+no large group is ever collected whole. Route counts are exact (a partially
 aggregated count and a top-k), which satisfies any approximate bound.
 """
 

@@ -6,6 +6,7 @@ Rows include NULL keys and values, exact repeats, ties and empty inputs.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -53,13 +54,8 @@ def test_range_counts_match_brute_force_across_bucket_edges(spark):
     assert got == expected
 
 
-def _nearest_rank(values, q):
-    n = len(values)
-    return values[max(1, min(n, int(n * q + 0.5))) - 1]
-
-
-@pytest.mark.parametrize("sizes", [[1, 2, 58], [0], [3000, 5]])
-def test_rank_quantiles_small_groups_exact_and_large_within_window(spark, sizes):
+@pytest.mark.parametrize("sizes", [[1, 2, 58], [0], [3000, 5], [*range(1, 120), 999, 2001, 9999]])
+def test_rank_quantiles_are_within_a_hundredth_of_the_rank_for_every_group_size(spark, sizes):
     rng = random.Random(sum(sizes))
     rows = []
     for g, n in enumerate(sizes):
@@ -79,11 +75,11 @@ def test_rank_quantiles_small_groups_exact_and_large_within_window(spark, sizes)
         n = len(values)
         assert got[k]["n"] == n
         for name, q in zip(["p50", "p90", "p99"], qs):
-            if n <= 2000:
-                assert got[k][name] == _nearest_rank(values, q)
-            else:
-                lo, hi = max(1, int(n * (q - 0.01)) + 1), min(n, int(n * (q + 0.01)))
-                assert got[k][name] in set(values[lo - 1:hi])
+            # Whole ranks from n(q - 0.01) to n(q + 0.01); a small group may have none, and then takes the nearest.
+            lo, hi = math.ceil(round(n * (q - 0.01), 6)), min(n, math.floor(round(n * (q + 0.01), 6)))
+            if lo > hi or hi < 1:
+                lo, hi = max(1, math.floor(n * q)), max(1, math.ceil(n * q))
+            assert got[k][name] in set(values[max(1, lo) - 1:hi]), (n, q)
 
 
 def test_rank_quantiles_without_keys_returns_one_row_even_when_empty(spark):
