@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = np.int64(2**62)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Encoded pieces that a task remembers; beyond it starts afresh, which changes no result.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 100_000
 
 
 class PairRanks:
