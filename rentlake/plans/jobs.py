@@ -227,6 +227,11 @@ def metric_cancellation_rate_confirmed(spark: SparkSession, tables_dir: str) ->
     return metrics.metric_cancellation_rate(Models.from_dir(spark, tables_dir).fct_bookings, base="confirmed")
 
 
+def metric_late_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations after pick-up over all cancellations, by partner tier and country."""
+    return metrics.metric_late_cancellation_rate(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
 def metric_avg_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean valid revenue per valid booking, by partner tier, country and booking status."""
     return metrics.metric_avg_ticket(Models.from_dir(spark, tables_dir).fct_bookings)
@@ -267,6 +272,11 @@ def agg_conversion_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame
     return overwrite_table(mart, job_path(spark, tables_dir, "agg_conversion_by_segment", "agg_conversion_by_segment"))
 
 
+def agg_user_cohort_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write observed lifetime value by month of first access as a mart, and return it as read back."""
+    return overwrite_table(cohort_ltv(spark, tables_dir), job_path(spark, tables_dir, "agg_user_cohort_ltv", "agg_user_cohort_ltv"))
+
+
 def agg_partner_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the partner KPI mart and return it as read back."""
     m = Models.from_dir(spark, tables_dir)

@@ -70,6 +70,16 @@ def metric_cancellation_rate(fct_bookings: DataFrame, dims: list[str] = BOOKING_
     )
 
 
+def metric_late_cancellation_rate(fct_bookings: DataFrame, dims: list[str] = BOOKING_DIMS[:2]) -> DataFrame:
+    """Share of cancellation events after pick-up. A booking that only has the status 'cancelled' has no event."""
+    return (
+        fct_bookings.groupBy(*dims)
+        .agg(F.count_if(F.col("has_cancellation")).alias("cancellation_events"),
+             F.count_if(F.col("has_cancellation") & F.col("is_late_cancellation")).alias("late_cancellations"))
+        .withColumn("late_cancellation_rate", ratio(F.col("late_cancellations"), F.col("cancellation_events")))
+    )
+
+
 def metric_avg_ticket(fct_bookings: DataFrame, dims: list[str] = BOOKING_DIMS) -> DataFrame:
     """Mean valid revenue per valid booking; cancellation events are not excluded."""
     return (

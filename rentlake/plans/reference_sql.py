@@ -440,6 +440,11 @@ METRIC_CANCELLATION_RATE_CONFIRMED_SQL = query(
     "SELECT partner_tier, partner_country, "
     "CAST(count(*) FILTER (WHERE booking_status = 'confirmed') AS BIGINT) AS confirmed_bookings, "
     f"CAST(count(*) FILTER (WHERE {_CANCELLED}) AS BIGINT) AS cancelled_bookings FROM fct_bookings GROUP BY 1, 2)")
+METRIC_LATE_CANCELLATION_RATE_SQL = query(
+    "SELECT partner_tier, partner_country, cancellation_events, late_cancellations, "
+    f"{_ratio('late_cancellations', 'cancellation_events')} AS late_cancellation_rate FROM ("
+    "SELECT partner_tier, partner_country, CAST(count(*) FILTER (WHERE has_cancellation) AS BIGINT) AS cancellation_events, "
+    "CAST(count(*) FILTER (WHERE is_late_cancellation) AS BIGINT) AS late_cancellations FROM fct_bookings GROUP BY 1, 2)")
 METRIC_AVG_TICKET_SQL = query(
     "SELECT partner_tier, partner_country, booking_status, CAST(count(valid_revenue_amount) AS BIGINT) "
     "AS valid_bookings, CAST(avg(CAST(valid_revenue_amount AS DOUBLE)) AS DOUBLE) AS avg_ticket "
@@ -488,6 +493,7 @@ AGG_PARTNER_KPIS_SQL = query(
     + _ratio("m.cancelled_bookings", "m.total_bookings") + " AS cancellation_rate, m.avg_ticket, "
     + _ratio("coalesce(m.total_bookings, 0)", "(SELECT count(*) FROM fct_bookings)") + " AS volume_share "
     "FROM dim_partners d LEFT JOIN measures m ON m.partner_id = d.partner_id", _PARTNER_MEASURES)
+AGG_USER_COHORT_LTV_SQL = COHORT_LTV_SQL
 AGG_PARTNER_OPERATIONAL_QUALITY_SQL = query(
     "SELECT partner_id, total_bookings, cancelled_bookings, "
     + _ratio("cancelled_bookings", "total_bookings") + " AS cancellation_rate, cancellation_events, "

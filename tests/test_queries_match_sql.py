@@ -21,9 +21,9 @@ CHECKED = [
     "check_not_null", "check_unique", "check_accepted_values", "check_relationships", "check_session_timing",
     "check_trip_dates", "check_refund_within_total", "quality_report", "trust_gate", "defect_profile",
     "metric_valid_revenue", "metric_session_conversion", "metric_search_conversion", "metric_cancellation_rate",
-    "metric_cancellation_rate_confirmed", "metric_avg_ticket", "metric_observed_ltv", "metric_totals",
+    "metric_cancellation_rate_confirmed", "metric_late_cancellation_rate", "metric_avg_ticket", "metric_observed_ltv", "metric_totals",
     "gross_booking_amount", "revenue_share_by_tier", "revenue_share_by_partner",
-    "agg_conversion_by_segment", "agg_partner_kpis", "agg_partner_operational_quality",
+    "agg_conversion_by_segment", "agg_user_cohort_ltv", "agg_partner_kpis", "agg_partner_operational_quality",
     "protect_pii_users", "protect_pii_sessions", "mask_partner_contacts",
     "load_fct_sessions_incremental", "load_fct_bookings_incremental", "incremental_drift_audit",
     "repair_fct_bookings_months", "nightly_build", "export_results_csv",
