@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import dedup_latest
 from rentlake.plans import enrich, staging
 from rentlake.schemas import BOOKING_FACT_COLUMNS, SESSION_FACT_COLUMNS
 from rentlake.sinks import high_watermark, overwrite_table, read_table, upsert_by_key
@@ -42,13 +41,6 @@ def booking_fact_rows(raw: RawTables) -> DataFrame:
     ).select(*BOOKING_FACT_COLUMNS)
 
 
-def collapse_booking_rows(enriched: DataFrame) -> DataFrame:
-    """One row per booking_id of enriched bookings: the latest cancelled_at, then the smallest
-    cancellation_id, NULLs last."""
-    return dedup_latest(enriched, "booking_id", ["cancelled_at"],
-                        tiebreak=["cancellation_id"]).select(*BOOKING_FACT_COLUMNS)
-
-
 def _with_month(df: DataFrame, ts: str, part: str) -> DataFrame:
     return df.withColumn(part, F.trunc(F.col(ts), "month"))
 

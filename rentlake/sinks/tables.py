@@ -75,6 +75,9 @@ def high_watermark(spark: SparkSession, path: str, ts: str, schema: T.StructType
 
 
 def _partition_literal(v) -> str:
+    """The value in a partition's folder name; Spark has a name of its own for NULL."""
+    if v is None:
+        return "__HIVE_DEFAULT_PARTITION__"
     return v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v)
 
 
@@ -135,7 +138,10 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
         if not parts:
             return []
         touched = [r[0] for r in parts]
-        kept = target.filter(F.col(partition_col).isin(touched)).join(keys, keys.columns, "left_anti")
+        in_touched = F.col(partition_col).isin([value for value in touched if value is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_col).isNull()
+        kept = target.filter(in_touched).join(keys, keys.columns, "left_anti")
         replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema,
                            surely_present=[r[0] for r in parts if r[1]])
         return touched
