@@ -1,8 +1,8 @@
 """Repeated lines removed from texts by an exact set-similarity join.
 
-The tokens of a line are its distinct five-word shingles. A line goes when an
-earlier line of any document has a Jaccard similarity of at least
-``similarity`` with it. Lines with equal token sets form a class and are
+The tokens of a line are its distinct five-word shingles; a shorter line is one
+token. A line goes when an earlier line of any document has a Jaccard similarity
+of at least ``similarity`` with it. Lines with equal token sets form a class and are
 settled by grouping. For the others, each class orders its tokens by their
 rarity in the whole corpus. Similar classes share a token within a short
 prefix; the length and positional filters, and a filter on how many tokens the
@@ -46,16 +46,25 @@ LINES = T.ArrayType(T.StructType([
 
 
 def line_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The shingle codes of all lines, and the line number of each. Lines of fewer than five words have none."""
+    """The tokens of all lines, and the line number of each.
+
+    They are the codes of a line's shingles. A line of fewer than five words has
+    one token for all of them, and one without words has none.
+    """
     codes, offsets = word_codes(lines, SPACED_WORDS)
-    if len(codes) < WIDTH:
-        return codes[:0], offsets[:0]
-    tokens = np.zeros(len(codes) - WIDTH + 1, np.uint64)
+    n_words = np.diff(offsets)
+    short = np.flatnonzero((n_words > 0) & (n_words < WIDTH))
+    wholes = n_words[short].astype(np.uint64)
+    for i in range(WIDTH - 1):
+        more = n_words[short] > i
+        wholes[more] = mixed(wholes[more] * np.uint64(3) + codes[offsets[short[more]] + i])
+    tokens = np.zeros(max(0, len(codes) - WIDTH + 1), np.uint64)
     for i in range(WIDTH):
         tokens = mixed(tokens * np.uint64(3) + codes[i:i + len(tokens)])
-    line = np.repeat(np.arange(len(lines)), np.diff(offsets))
-    whole = line[:len(tokens)] == line[WIDTH - 1:]
-    return tokens[whole], line[:len(tokens)][whole]
+    line = np.repeat(np.arange(len(lines)), n_words)
+    firsts = line[:len(tokens)]
+    inside = firsts == line[WIDTH - 1:]
+    return np.concatenate([tokens[inside], wholes]), np.concatenate([firsts[inside], short])
 
 
 def rarity_ranks(docs: DataFrame, text: str) -> np.ndarray:
@@ -155,10 +164,10 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """``docs`` with their texts less every line that resembles an earlier one.
 
     Lines are earlier by id, then by a hash of the text where ids repeat, then by
-    their place. Lines of fewer than five words, such as headings and closing
-    braces, have no shingle and stay. So do NULL and empty texts. Rows with the
-    same id and the same text count as one document and lose the same lines. A
-    text of which every line repeats becomes empty. ``removed`` names a column
+    their place. Lines of fewer than five words go when an earlier line has the
+    same words. Lines without words stay, and so do NULL and empty texts. Rows
+    with the same id and the same text count as one document and lose the same
+    lines. A text of which every line repeats becomes empty. ``removed`` names a column
     for the number of lines removed.
     """
     percent = round(100 * similarity)

@@ -69,7 +69,7 @@ def test_a_line_goes_when_any_earlier_line_is_similar(spark):
     docs = spark.createDataFrame(made_up_texts(), DOCS)
     versions = docs.selectExpr("doc_id", "text", "xxhash64(text) version").distinct().where("text is not null").collect()
     lines = sorted((((-1 if r.doc_id is None else r.doc_id), r.version, at), shingles(line, 5))
-                   for r in versions for at, line in enumerate(r.text.split("\n")) if len([w for w in SPACE.split(line) if w]) >= 5)
+                   for r in versions for at, line in enumerate(r.text.split("\n")))
     gone = {key for i, (key, line) in enumerate(lines) if any(similar(line, earlier) for _, earlier in lines[:i])}
     assert gone
 
@@ -83,6 +83,13 @@ def test_a_line_goes_when_any_earlier_line_is_similar(spark):
     assert {tuple(r) for r in found if r.text is not None} == {rest(r) for r in versions}
 
 
+def test_repeats_of_short_lines_go_and_leave_nothing_of_a_copied_document(spark):
+    text = "A Heading\n\nthis line has more than five words\nthe end"
+    rows = [(1, text), (2, text), (3, "a  heading\nthe end of it\nend the\nA"), (4, "the\nend")]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: text, 2: "", 3: "the end of it\nend the\nA", 4: "the\nend"}
+
+
 def test_removing_lines_keeps_columns_and_takes_empty_tables(spark):
     docs = spark.createDataFrame(made_up_texts(), DOCS)
     assert remove_repeated_lines(docs).columns == docs.columns
