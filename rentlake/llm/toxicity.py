@@ -106,8 +106,12 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return ToxicityModel(_dictionary(plain[:60_000], ORDINARY_BYTES), _dictionary(samples, TOXIC_BYTES))
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """A model from labelled texts: two of three train the dictionaries, the others calibrate the scores."""
+def fit(toxic: list[str], ordinary: list[str], odds: float | None = None) -> ToxicityModel:
+    """A model from labelled texts: two of three train the dictionaries, the others calibrate the scores.
+
+    ``odds`` is the number of toxic texts to one ordinary text where the model will
+    be used, if the given texts are a sample with another mix.
+    """
     learnt, held = [[t for i, t in enumerate(texts) if i % 3 != 2] for texts in (toxic, ordinary)], [toxic[2::3], ordinary[2::3]]
     model = train_dictionaries(*learnt)
     x = np.array([model.features(t) for texts in held for t in texts]).reshape(-1, len(model.weights))
@@ -116,6 +120,8 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
         slope = x.T @ (y - p) - 0.1 * model.weights
         model.weights = model.weights + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(x.shape[1]), slope)
+    if all(held) and odds:
+        model.weights[0] += np.log(odds * len(ordinary) / len(toxic))
     return model
 
 
@@ -124,9 +130,15 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     """A model from up to ``per_class`` toxic and as many ordinary texts of at most ``longest`` characters.
 
     ``labels`` has the ids to learn from with 0 or 1; rows without a label are left
-    out. The sample is the same for every run. Without labels of both kinds no
-    text can be told apart, and every score is 0.5.
+    out. The sample is the same for every run. Scores follow the mix of all
+    labelled texts of that length, however many of each kind are in the sample.
+    Without labels of both kinds no text can be told apart, and every score is 0.5.
     """
+    known = (labels.where(F.col(f"`{label}`").isin(0, 1))
+             .select(F.col(f"`{id}`").alias("labelled"), (F.col(f"`{label}`") == 1).alias("is_toxic")))
+    counts = {r.is_toxic: r["count"] for r in
+              docs.where(F.length(f"`{text}`") <= longest).select(F.col(f"`{id}`").alias("labelled"))
+              .join(known.distinct(), "labelled").groupBy("is_toxic").count().collect()}
     texts = {}
     for value in (1, 0):
         ids = (labels.where(F.col(f"`{label}`") == value).select(F.col(f"`{id}`").alias("sampled")).distinct()
@@ -134,7 +146,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
         found = (docs.join(F.broadcast(ids), F.col(f"`{id}`") == F.col("sampled"))  # at most per_class ids
                  .select("sampled", F.col(f"`{text}`").alias("text")).where(F.length("text") <= longest))
         texts[value] = [r.text for r in sorted(found.collect())]
-    return fit(texts[1], texts[0])
+    return fit(texts[1], texts[0], counts[True] / counts[False] if len(counts) == 2 else None)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import os
+import random
 import re
 from collections import Counter
 from urllib.parse import quote
@@ -125,6 +126,16 @@ def test_toxicity_separates_held_out_documents(spark):
     assert wins / (len(toxic) * len(ordinary)) > 0.8
 
 
+def test_toxicity_scores_follow_the_share_of_toxic_labels_not_the_sample(spark):
+    # Made-up texts that labels say nothing about: one in eleven is called toxic.
+    chance = random.Random(3)
+    rows = [(i, " ".join(chance.choices(["mild", "plain", "words", "here", "there"], k=20)), int(i % 11 == 0)) for i in range(660)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_on_labels(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class=60)
+    scores = [model.score(text) for _, text, _ in rows]
+    assert 0.05 < sum(scores) / len(scores) < 0.15
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.toxicity for r in score_toxicity(docs, fit_on_labels(docs, labels)).collect()} == {0.5}
