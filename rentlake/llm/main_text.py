@@ -5,9 +5,11 @@ neighbour whose path has the longest beginning in common. The text lines of both
 are aligned by their longest common subsequence, and lines that both pages have
 are taken for the site's furniture and deleted.
 
-Markup has the last word where it is clear. Lines in an element for menus,
-adverts, forms and the like go even when no other page has them, and lines in an
-element marked as the article stay even when another page repeats them.
+Markup is a check on this. Lines in an element for menus, adverts, forms and the
+like go even when no other page has them. Where elements marked as the article
+hold most of what only this page has, the lines outside them go too. Where they
+hold less, they mark something else, such as teasers, and don't count. An article
+that is mostly shared is a version of the neighbour's, and keeps all its lines.
 """
 
 from __future__ import annotations
@@ -118,9 +120,18 @@ def shared_places(lines: list[str], others: list[str]) -> set[int]:
 def main_lines(lines: list[Line], neighbour: list[Line]) -> list[str]:
     """The lines of a page's main text, given the lines of the page nearest to it."""
     shared = shared_places([line.text for line in lines], [line.text for line in neighbour])
-    marked = any(line.article and not line.furniture for line in lines)
-    return [line.text for i, line in enumerate(lines)
-            if not line.furniture and (line.article if marked else i not in shared)]
+    content = [(i, line) for i, line in enumerate(lines) if not line.furniture]
+    article = [(i, line) for i, line in content if line.article]
+
+    def own(part: list[tuple[int, Line]]) -> int:
+        return sum(len(line.text) for i, line in part if i not in shared)
+
+    length = sum(len(line.text) for _, line in article)
+    if article and 2 * own(article) < length and 2 * length >= sum(len(line.text) for _, line in content):
+        return [line.text for _, line in article]
+    if 2 * own(article) > own(content):
+        content = article
+    return [line.text for i, line in content if i not in shared]
 
 
 def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

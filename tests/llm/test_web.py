@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from rentlake.llm.main_text import main_texts
+from rentlake.llm.main_text import main_lines, main_texts, page_lines
 from rentlake.llm.web_archives import convert_archives, digest, read_warc
 
 
@@ -23,6 +23,19 @@ def test_lines_that_neighbouring_pages_share_are_deleted(spark):
     assert main_texts(table.limit(0)).collect() == []
 
 
+def test_comparison_and_markup_check_each_other():
+    def text(body: str, other: str) -> list[str]:
+        return main_lines(page_lines(page(body)), page_lines(page(other)))
+
+    teasers = "<article>Teaser</article><div>The whole long story of the page</div><div>and how it ends</div>"
+    assert "The whole long story of the page" in text(teasers, "<article>Other</article><div>Another story</div>")
+    framed = "<main><p>Read more with us</p><p>{}</p></main><div>{}</div>"
+    assert text(framed.format("A story that only this page has", "3 views"), framed.format("Another one", "5 views")) == [
+        "A story that only this page has"]
+    version = "<article><p>A story that two pages have</p><p>{}</p></article>"
+    assert text(version.format("Seen today"), version.format("Seen now")) == ["A story that two pages have", "Seen today"]
+
+
 def test_archives_convert_with_equal_payloads_stored_once(spark, scratch):
     arc, warc = os.path.join(scratch, "arc"), os.path.join(scratch, "warc")
     os.makedirs(arc)
