@@ -1,7 +1,8 @@
 """Main text of web pages by comparing each page with its nearest neighbour on the site.
 
 Pages of a host are put in order of their URL paths, and each is paired with the
-neighbour whose path has the longest beginning in common. The text lines of both
+neighbour whose path has the longest beginning in common. Copies of a page, with
+equal text lines, are passed over as neighbours. The text lines of both
 are aligned by their longest common subsequence, and lines that both pages have
 are taken for the site's furniture and deleted.
 
@@ -150,17 +151,12 @@ def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", source:
         .toDF("id", "url", "source", "host", "path").repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page = None, None  # each: id, url, host, path, lines
         done: list[tuple] = []
-        for row in _rows(batches):
-            if page:
-                done.append((page[0], page[1], _text(before, page, row)))
-            before, page = page, row
+        for row in _page_texts(_rows(batches)):
+            done.append(row)
             if len(done) >= 500:
                 yield _batch(done, types)
                 done = []
-        if page:
-            done.append((page[0], page[1], _text(before, page, None)))
         yield _batch(done, types)
 
     schema = T.StructType([*ordered.select("id", "url").schema.fields, T.StructField("text", T.StringType())])
@@ -176,6 +172,23 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 yield id, url, host, path, page_lines(source)
 
 
+def _page_texts(pages: Iterator[tuple]) -> Iterator[tuple]:
+    """Id, URL and main text of pages that come in order, as id, URL, host, path and lines."""
+    before = None
+    copies: list[tuple] = []  # consecutive pages of a host with equal text lines
+    for page in pages:
+        if not page[4]:
+            yield page[0], page[1], ""
+            continue
+        if copies and page[2] == copies[0][2] and [line.text for line in page[4]] == [line.text for line in copies[0][4]]:
+            # Equal lines are held once, however many copies there are.
+            copies.append((*page[:4], copies[0][4]) if page[4] == copies[0][4] else page)
+            continue
+        yield from ((copy[0], copy[1], _text(before, copy, page)) for copy in copies)
+        before, copies = copies[-1] if copies else None, [page]
+    yield from ((copy[0], copy[1], _text(before, copy, None)) for copy in copies)
+
+
 def _text(before: tuple | None, page: tuple, after: tuple | None) -> str:
     near = [other for other in (before, after) if other and other[2] == page[2]]
     nearest = max(near, key=lambda other: len(commonprefix([page[3], other[3]])), default=None)

@@ -23,6 +23,13 @@ def test_lines_that_neighbouring_pages_share_are_deleted(spark):
     assert main_texts(table.limit(0)).collect() == []
 
 
+def test_copies_of_a_page_are_compared_with_a_page_that_differs(spark):
+    rows = [(i, f"http://a.example/x/1?utm_source={i}", page("<p>First story</p>")) for i in range(4)]
+    rows += [(7, "http://a.example/x/1", ""), (8, "http://a.example/x/2", page("<p>Second story</p>"))]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "First story" for i in range(4)} | {7: "", 8: "Second story"}
+
+
 def test_comparison_and_markup_check_each_other():
     def text(body: str, other: str) -> list[str]:
         return main_lines(page_lines(page(body)), page_lines(page(other)))
