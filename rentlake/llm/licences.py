@@ -74,7 +74,11 @@ RULES = [
     *(((f"name:{licence}",), licence) for licence in dict.fromkeys(NAMES.values())),
 ]
 
-_SENTENCE = re.compile(r"\S.*?(?:[.;!?]+(?=\s|$)|(?=\n\s*(?:\n|[*\-0-9]+[.)]?\s))|$(?!\n))", re.S)
+# A clause number belongs to the sentence behind it, and the full stop of "v. 2.0" ends none.
+# What introduces a list of conditions is a sentence.
+_SENTENCE = re.compile(r"(?:\(?(?:[0-9]{1,2}|[a-z])[.)][ \t]+)?\S.*?(?:(?<!\s[vV])[.!?]+(?=\s|$)|(?:(?<=conditions)|(?<=\smet)):(?=\s)"
+                       r"|(?=\n\s*(?:\n|[*\-]+\s|\(?[0-9]{1,2}[.)]\s))|$(?!\n))", re.S)
+_LINE_START = re.compile(r"^[^\S\n]*(/\*+|\*+/|\*+|//+!?|#+|--+|;+|%+|<!--|-->|dnl|rem)?(?=\s|$)", re.M | re.I)
 _SIGNAL = re.compile(r"licen[sc]e|permi(?:ssion|tted)|redistribut|warrant|copyright|public domain|cc by|cc-by|spdx|gplv", re.I)
 _COPYRIGHT = re.compile(r"copyright |all rights reserved")
 
@@ -98,8 +102,26 @@ def sentence_id(sentence: str) -> str | None:
     return None
 
 
+def without_comment_marks(text: str) -> str:
+    """The text with blanks for the marks that begin the lines of a comment.
+
+    An asterisk is such a mark if the line before has one too; else it begins a list item.
+    """
+    parts, at, last_line, starred = [], 0, -1, False
+    for match in _LINE_START.finditer(text):
+        mark = match[1]
+        if not mark:
+            continue
+        follows = starred and text.count("\n", last_line, match.start()) == 1
+        if mark.strip("*") or follows:
+            parts += [text[at:match.start(1)], " " * len(mark)]
+            at = match.end(1)
+        last_line, starred = match.start(), "*" in mark
+    return "".join([*parts, text[at:]])
+
+
 def _sentences(text: str) -> Iterator[tuple[str | None, int, int]]:
-    """Identifier, start and end of each sentence; of one without, those of its lines that have one."""
+    """Identifier, start and end of each sentence; of one without, those of its parts between semicolons, or of their lines."""
     for match in _SENTENCE.finditer(text):
         if not _SIGNAL.search(match[0]):
             yield None, match.start(), match.end()
@@ -107,19 +129,23 @@ def _sentences(text: str) -> Iterator[tuple[str | None, int, int]]:
         words = normalised(match[0])
         if _COPYRIGHT.match(words):
             continue  # a copyright line may stand anywhere in a licence
-        found = sentence_id(words)
-        if found or "\n" not in match[0]:
+        if found := sentence_id(words):
             yield found, match.start(), match.end()
             continue
-        for line in re.finditer(r"[^\n]+", match[0]):
-            yield sentence_id(normalised(line[0])), match.start() + line.start(), match.start() + line.end()
+        for part in re.finditer(r"[^\s;][^;]*;?", match[0]):
+            found, start = sentence_id(normalised(part[0])), match.start() + part.start()
+            if found or "\n" not in part[0]:
+                yield found, start, start + len(part[0])
+                continue
+            for line in re.finditer(r"[^\n]+", part[0]):
+                yield sentence_id(normalised(line[0])), start + line.start(), start + line.end()
 
 
 def licences(text: str) -> list[tuple[str, int, int]]:
     """The licences in a text with their places, in order."""
     if not _SIGNAL.search(text):
         return []
-    sentences, found, at = list(_sentences(text)), [], 0
+    sentences, found, at = list(_sentences(without_comment_marks(text))), [], 0
     ids = tuple(s[0] for s in sentences)
     while at < len(ids):
         rule = ids[at] and next((rule for rule in RULES if ids[at:at + len(rule[0])] == rule[0]), None)

@@ -15,7 +15,7 @@ import tiktoken
 
 from rentlake.llm.byte_pair_encoding import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
-from rentlake.llm.licences import find_licences
+from rentlake.llm.licences import find_licences, licences
 from rentlake.llm.quality_rules import MEASURES, RULES, good_documents, order_rules, rejected_by, text_of
 from rentlake.llm.secret_scan import find_secrets
 from rentlake.llm.toxicity import fit, fit_on_labels, score_toxicity
@@ -116,6 +116,59 @@ def test_licences_by_name_and_by_sentences(spark):
         0: [], 1: [], 2: [], 3: ["MIT"], 4: ["Apache-2.0"], 5: ["CC-BY-SA-4.0"]}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+later version.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+@pytest.mark.parametrize("licence", NOTICES)
+def test_licences_by_their_official_wording(licence):
+    notice = NOTICES[licence]
+    starred = "/*\n" + "".join(f" * {line}\n" for line in notice.split("\n")) + " */\nint x;"
+    hashed = "".join(f"# {line}\n" for line in notice.split("\n")) + "x = 1"
+    listed = re.sub(r"(?m)^[1-3]\. ", "* ", notice)
+    for text in (notice, starred, hashed, listed, " ".join(notice.split())):
+        found = licences(text)
+        assert [name for name, _, _ in found] == [licence]
+        assert text[found[0][1]:].startswith(notice[:10])
+
+
 def test_toxicity_separates_held_out_documents(spark):
     # The largest tables, as the smaller ones hold out fewer than ten toxic documents.
     docs, labels = (spark.read.parquet(os.path.join(data_root(), "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
