@@ -17,7 +17,7 @@ from rentlake.llm.byte_pair_encoding import SPLIT_PATTERN, decode_ids, encode_te
 from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.licences import find_licences, licences
 from rentlake.llm.quality_rules import MEASURES, RULES, good_documents, order_rules, rejected_by, text_of
-from rentlake.llm.secret_scan import find_secrets
+from rentlake.llm.secret_scan import find_in_text, find_secrets
 from rentlake.llm.toxicity import fit, fit_on_labels, score_toxicity
 from tests.conftest import data_root
 
@@ -116,6 +116,13 @@ def test_licences_by_name_and_by_sentences(spark):
         0: [], 1: [], 2: [], 3: ["MIT"], 4: ["Apache-2.0"], 5: ["CC-BY-SA-4.0"]}
 
 
+def test_a_nested_secret_is_found_at_every_place():
+    # The credential is made up for this test.
+    nested = base64.b64encode(base64.b64encode(b"password = hunter2hunter2")).decode()
+    places = [(start, end) for _, start, end, _ in find_in_text(f"{nested} and {nested}")]
+    assert places == [(0, len(nested)), (len(nested) + 5, 2 * len(nested) + 5)]
+
+
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
 
