@@ -123,6 +123,22 @@ def test_a_nested_secret_is_found_at_every_place():
     assert places == [(0, len(nested)), (len(nested) + 5, 2 * len(nested) + 5)]
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("after", ["", "\nend", "\n\nThe end."])
+def test_secrets_in_wrapped_base64(width, after):
+    # The credential is made up for this test.
+    secret = "\ufeff" + " ".join(f"word{i}" for i in range(5)) + " password = hunter2hunter2 " + "more words " * 9
+    for data in (secret.encode(), gzip.compress((secret + " ".join(map(str, range(200)))).encode())):
+        run = base64.b64encode(data).decode()
+        wrapped = "\n".join(run[i:i + width] for i in range(0, len(run), width))
+        assert ("assign", 6, 6 + len(wrapped)) in [found[:3] for found in find_in_text(f"data: {wrapped}{after}")]
+
+
+def test_a_byte_order_mark_hides_no_secret():
+    # The credential is made up for this test.
+    assert find_in_text(base64.b64encode("\ufeffpassword = hunter2hunter2".encode()).decode())
+
+
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
 
