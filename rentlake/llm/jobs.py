@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.byte_pair_encoding import decode_ids, encode_texts, read_ranks
 from rentlake.llm.decontamination import find_test_passages
+from rentlake.llm.exact_copies import exact_copies
 from rentlake.llm.licences import find_licences
 from rentlake.llm.line_dedup import remove_repeated_lines
 from rentlake.llm.main_text import main_texts
@@ -120,3 +121,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text less the lines that resemble earlier ones, with the number of lines removed."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, removed="n_removed").select("doc_id", "n_removed", "text")
+
+
+def documents_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which one stays of those with the same text, and how many they are."""
+    return exact_copies(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
