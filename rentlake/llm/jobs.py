@@ -18,6 +18,7 @@ from rentlake.llm.licences import find_licences
 from rentlake.llm.line_dedup import remove_repeated_lines
 from rentlake.llm.main_text import main_texts
 from rentlake.llm.near_duplicates import near_duplicates
+from rentlake.llm.periodic_runs import without_runs
 from rentlake.llm.quality_rules import MEASURES, order_rules, rejected_by, text_of
 from rentlake.llm.secret_scan import KINDS, find_secrets
 from rentlake.llm.toxicity import fit_on_labels, score_toxicity
@@ -127,3 +128,16 @@ def documents_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which one stays of those with the same text, and how many they are."""
     return exact_copies(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def repeating_documents(docs: DataFrame) -> DataFrame:
+    """The longest stretch of repeating words in every text, with digests of all of them and of the text without the repeats."""
+    found = without_runs(docs, keep=["doc_id"])
+    runs = F.col("repetition.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        sha256(F.col("repetition.text")).alias("collapsed_sha256"))

@@ -32,6 +32,9 @@ def _word_bytes(is_word: Callable[[int], bool]) -> np.ndarray:
 
 # Words are runs of anything but space and the control characters tab to carriage return.
 SPACED_WORDS = _word_bytes(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
+# The same words, with A-Z told apart from a-z.
+CASED_WORDS = SPACED_WORDS.copy()
+CASED_WORDS[65:91] = _BYTE_VALUES[65:91]
 # Words are runs of ASCII letters, digits and anything beyond ASCII.
 ALPHANUMERIC_WORDS = _word_bytes(lambda b: b >= 0x80 or chr(b).isalnum())
 
