@@ -20,8 +20,10 @@ from rentlake.llm.main_text import main_texts
 from rentlake.llm.near_duplicates import near_duplicates
 from rentlake.llm.periodic_runs import without_runs
 from rentlake.llm.quality_rules import MEASURES, order_rules, rejected_by, text_of
+from rentlake.llm.scratch import written
 from rentlake.llm.secret_scan import KINDS, find_secrets
 from rentlake.llm.toxicity import fit_on_labels, score_toxicity
+from rentlake.llm.whitening import covariance_error, fit_whitening, whiten
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -141,3 +143,21 @@ def repeating_documents(docs: DataFrame) -> DataFrame:
         "doc_id", F.size(runs).cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"), sha256(F.array_join(lines, "")).alias("runs_sha256"),
         sha256(F.col("repetition.text")).alias("collapsed_sha256"))
+
+
+def whitened_vectors(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """Every whole-numbered vector along each whitening component, with its squared distance from the mean.
+
+    The distance is taken between n times the vector and the sum of all, so it is a
+    whole number. ``vectors`` has a ``vec_id`` and an array ``x``, without NULLs.
+    """
+    model = fit_whitening(vectors, "x", components)
+    white = written(whiten(vectors, model, "x", "whitened"), "whitened")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.lit(model.n) * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    explained = F.array(*[F.lit(float(v)) for v in model.explained]).cast("array<double>")
+    error = covariance_error(white, "whitened", len(model.explained))
+    return (white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(error).cast("double").alias("identity_error")))
