@@ -48,3 +48,16 @@ def left_join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     cols = left.columns + right_cols
     return matched.select(*cols).unionByName(unmatched.select(*cols))
+
+
+def differing_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """(key, drift) for the keys that differ between two tables of the same columns, both unique on ``key``.
+
+    drift is 'missing' where only ``new`` has the key, 'extra' where only ``old``
+    has it, and 'changed' where any column differs; NULL equals NULL.
+    """
+    columns = [c for c in new.columns if c != key]
+    sides = [df.select(key, F.struct(*columns).alias(side)) for df, side in ((new, "new"), (old, "old"))]
+    drift = (F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra")
+             .when(~F.col("new").eqNullSafe(F.col("old")), "changed"))
+    return sides[0].join(sides[1], key, "full").select(key, drift.alias("drift")).filter("drift is not null")

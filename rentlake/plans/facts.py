@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.operators import differing_keys
 from rentlake.plans import enrich, staging
 from rentlake.schemas import BOOKING_FACT_COLUMNS, SESSION_FACT_COLUMNS
-from rentlake.sinks import high_watermark, overwrite_table, read_table, upsert_by_key
+from rentlake.sinks import high_watermark, in_partitions, overwrite_table, read_table, upsert_by_key, written
 from rentlake.sources import RawTables
 
 EMPTY_WATERMARK = dt.datetime(1900, 1, 1)
@@ -66,19 +67,37 @@ class FactTable:
     def watermark(self, spark: SparkSession, schema_rows: DataFrame) -> dt.datetime:
         return high_watermark(spark, self.path, self.ts, self.prepare(schema_rows).schema, EMPTY_WATERMARK)
 
-    def load_incremental(self, rows: DataFrame) -> dt.datetime:
-        """Upsert the rows at or after the table's current high-water mark; returns the mark used."""
-        spark = rows.sparkSession
-        mark = self.watermark(spark, rows)
+    def load_incremental(self, rows: DataFrame, mark: dt.datetime | None = None) -> dt.datetime:
+        """Upsert the rows at or after the table's current high-water mark; returns the mark used.
+
+        ``mark`` is that mark where the caller has already read it.
+        """
+        mark = mark or self.watermark(rows.sparkSession, rows)
         self.upsert(rows.filter(F.col(self.ts) >= F.lit(mark).cast("timestamp_ntz")))
         return mark
 
-    def upsert(self, batch: DataFrame, batch_is_stored: bool = False) -> None:
+    def upsert(self, batch: DataFrame, batch_is_stored: bool = False, old_months: list | None = None) -> None:
         """Replace the rows of the batch's keys by the batch rows (unique on the key).
 
         ``batch_is_stored``: the batch is a plain read of stored files, no staging needed.
+        ``old_months``: the months that can hold earlier rows of these keys, where known.
         """
-        upsert_by_key(batch.sparkSession, self.prepare(batch), self.path, self.key, self.partition, batch_is_stored)
+        upsert_by_key(batch.sparkSession, self.prepare(batch), self.path, self.key, self.partition, batch_is_stored,
+                      old_partitions=old_months)
+
+    def set_rows(self, keys: DataFrame, rows: DataFrame, months: list) -> None:
+        """Make the table hold exactly ``rows`` for these keys, whose earlier rows lie in ``months``.
+
+        Only rows that differ from what is stored are written, and keys without
+        a row any more are removed. When nothing differs, no file changes.
+        """
+        spark = rows.sparkSession
+        new = written(self.prepare(rows), "rows")
+        stored = read_table(spark, self.path, new.schema).filter(in_partitions(self.partition, months)).join(keys, self.key, "left_semi")
+        differing = written(differing_keys(new, stored, self.key), "differing")
+        old_months = [r[0] for r in stored.join(differing, self.key, "left_semi").select(self.partition).distinct().collect()]
+        upsert_by_key(spark, new.join(differing, self.key, "left_semi"), self.path, self.key, self.partition,
+                      also_deleted=differing, old_partitions=old_months)
 
     def read(self, spark: SparkSession, schema_rows: DataFrame) -> DataFrame:
         return _strip(read_table(spark, self.path, self.prepare(schema_rows).schema), self.columns)

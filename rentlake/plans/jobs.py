@@ -15,7 +15,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh, replay
+from rentlake.operators import differing_keys
+from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh, replay, touched
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
@@ -324,7 +325,7 @@ def load_fct_sessions_incremental(spark: SparkSession, tables_dir: str) -> DataF
     incrementally from its high-water mark over all rows."""
     m = Models.from_dir(spark, tables_dir)
     table = facts.session_fact(job_path(spark, tables_dir, "load_fct_sessions_incremental", "fct_sessions"))
-    return refresh.incremental_after_history(table, m.raw, refresh.session_rows, FIRST_RUN_CUTOFF)
+    return refresh.incremental_after_history(table, m.raw, refresh.session_rows, touched.sessions_from, FIRST_RUN_CUTOFF)
 
 
 def load_fct_bookings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +333,32 @@ def load_fct_bookings_incremental(spark: SparkSession, tables_dir: str) -> DataF
     incrementally from its high-water mark over all rows."""
     m = Models.from_dir(spark, tables_dir)
     table = facts.booking_fact(job_path(spark, tables_dir, "load_fct_bookings_incremental", "fct_bookings"))
-    return refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
+    return refresh.incremental_after_history(table, m.raw, refresh.booking_rows, touched.bookings_from, FIRST_RUN_CUTOFF)
+
+
+def load_fct_sessions_retroactive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session fact built from rows that arrived before the first cut-off, then brought up to date with
+    every session that later rows touch, however old."""
+    raw = Models.from_dir(spark, tables_dir).raw
+    table = facts.session_fact(job_path(spark, tables_dir, "load_fct_sessions_retroactive", "fct_sessions"))
+    table.load_full(refresh.session_rows(raw.arrived_before(FIRST_RUN_CUTOFF)))
+    return refresh.reload_touched_sessions(table, raw, FIRST_RUN_CUTOFF)
+
+
+def load_fct_bookings_retroactive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking fact built from rows that arrived before the first cut-off, then brought up to date with
+    every booking that later rows touch, however old."""
+    raw = Models.from_dir(spark, tables_dir).raw
+    table = facts.booking_fact(job_path(spark, tables_dir, "load_fct_bookings_retroactive", "fct_bookings"))
+    table.load_full(refresh.booking_rows(raw.arrived_before(FIRST_RUN_CUTOFF)))
+    return refresh.reload_touched_bookings(table, raw, FIRST_RUN_CUTOFF)
+
+
+def backfill_fct_sessions_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the log of which sessions each replayed daily refresh upserted, and return it as read back."""
+    log = refresh.daily_session_changes(Models.from_dir(spark, tables_dir).raw)
+    path = job_path(spark, tables_dir, "backfill_fct_sessions_daily_changes", "session_changes")
+    return overwrite_table(log, path, "refresh_date", cluster_by=["session_id"]).select(log.columns)
 
 
 def backfill_fct_sessions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,14 +381,14 @@ def incremental_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings whose incrementally loaded fact row differs from a full rebuild."""
     full = load_fct_bookings_full(spark, tables_dir)
     incremental = load_fct_bookings_incremental(spark, tables_dir)
-    return refresh.drift(full, incremental, "booking_id")
+    return differing_keys(full, incremental, "booking_id")
 
 
 def repair_fct_bookings_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental booking fact with every month from the repair cut-off rebuilt from a full build."""
     m = Models.from_dir(spark, tables_dir)
     table = facts.booking_fact(job_path(spark, tables_dir, "repair_fct_bookings_months", "fct_bookings"))
-    refresh.incremental_after_history(table, m.raw, refresh.booking_rows, FIRST_RUN_CUTOFF)
+    refresh.incremental_after_history(table, m.raw, refresh.booking_rows, touched.bookings_from, FIRST_RUN_CUTOFF)
     return refresh.repair_months(spark, table, m.fct_bookings, REPAIR_CUTOFF)
 
 

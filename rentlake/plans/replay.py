@@ -134,3 +134,20 @@ def booking_upserts(raw: RawTables, start: dt.date, end: dt.date) -> DataFrame:
         staging.clean_cancellations(states_on_days(cancellations, loaded, "booking_id"), keep=day),
         by=day,
     ).select(*BOOKING_FACT_COLUMNS, "__day")
+
+
+def upsert_log(upserts: DataFrame, key: str, ts: str) -> DataFrame:
+    """For each day and key of ``upserts``: the mark that day's refresh read, and what happened to the stored row.
+
+    The target starts empty, so the row stored before is the one last upserted.
+    ``change`` is 'inserted', 'updated' or 'unchanged'; NULL equals NULL.
+    """
+    row = F.struct(*[c for c in upserts.columns if c != "__day"])
+    before = F.lag(row).over(Window.partitionBy(key).orderBy("__day"))
+    change = F.when(before.isNull(), "inserted").when(before.eqNullSafe(row), "unchanged").otherwise("updated")
+    # One row a day, so the window over all of them is bounded by the calendar.
+    earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = upserts.groupBy("__day").agg(F.max(ts).alias("latest")).select(
+        "__day", F.coalesce(F.max("latest").over(earlier), F.lit(EMPTY_WATERMARK).cast("timestamp_ntz")).alias("high_water_mark"))
+    return upserts.withColumn("change", change).join(marks, "__day").select(
+        F.col("__day").alias("refresh_date"), key, ts, "high_water_mark", "change")

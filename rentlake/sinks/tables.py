@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,29 +86,39 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
     """Make each partition in ``touched`` hold exactly the rows of ``content`` for it.
 
     ``content`` may read from ``path``; it is staged in the scratch folder first.
+    Should the write that follows fail, the staged rows may be the only whole
+    copy, so they are deleted only after it, and the error says where they are.
     ``surely_present`` lists partitions known to receive rows, which spares a
     pass over the staged rows when every touched partition is among them.
     """
     staging = scratch_path(spark, "stage")
+    content.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    staged = read_table(spark, staging, schema)
     try:
-        content.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = read_table(spark, staging, schema)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
-        if surely_present is not None and set(touched) <= set(surely_present):
-            return
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-        for value in touched:
-            if value not in present:
-                empty = spark.createDataFrame([], data_schema)
-                empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={_partition_literal(value)}")
-    finally:
-        delete_scratch(spark, staging)
-
-
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
-                  partition_col: str, batch_is_stored: bool = False) -> list:
+        if surely_present is None or not set(touched) <= set(surely_present):
+            present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+            data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+            for value in touched:
+                if value not in present:
+                    empty = spark.createDataFrame([], data_schema)
+                    empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={_partition_literal(value)}")
+    except Exception as error:
+        error.add_note(f"The rows meant for {path} are complete in {staging}")
+        raise
+    delete_scratch(spark, staging)
+
+
+def in_partitions(partition_col: str, values: list) -> Column:
+    """Whether a row lies in one of these partitions, NULL among them or not."""
+    inside = F.col(partition_col).isin([v for v in values if v is not None])
+    return F.coalesce(inside, F.lit(None in values))
+
+
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str,
+                  batch_is_stored: bool = False, also_deleted: DataFrame | None = None,
+                  old_partitions: list | None = None) -> list:
     """Delete the table rows whose key is in ``batch`` and insert the batch rows.
 
     ``batch`` must be unique on ``key`` (one column or several) and carry
@@ -117,6 +127,10 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
     days) is the only data collected, and it is returned. ``batch_is_stored``
     says the batch is already a plain read of stored files (not of ``path``),
     so it need not be staged again.
+
+    ``also_deleted`` has further keys whose rows go. ``old_partitions`` lists
+    the partitions that can hold old rows of any of these keys; without it, they
+    are searched for in the keys of the whole table.
     """
     schema = batch.schema
     if not table_exists(spark, path):
@@ -131,19 +145,18 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
         else:
             batch.write.mode("overwrite").parquet(staged_batch_path)
             staged_batch = read_table(spark, staged_batch_path, schema)
-        keys = staged_batch.select(*([key] if isinstance(key, str) else key)).distinct()
-        old_parts = target.join(keys, keys.columns, "left_semi").select(partition_col, F.lit(False).alias("new"))
-        new_parts = staged_batch.select(partition_col, F.lit(True).alias("new"))
-        parts = old_parts.union(new_parts).groupBy(partition_col).agg(F.max("new").alias("new")).collect()
-        if not parts:
-            return []
-        touched = [r[0] for r in parts]
-        in_touched = F.col(partition_col).isin([value for value in touched if value is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition_col).isNull()
-        kept = target.filter(in_touched).join(keys, keys.columns, "left_anti")
-        replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema,
-                           surely_present=[r[0] for r in parts if r[1]])
+        keys = staged_batch.select(*([key] if isinstance(key, str) else key))
+        if also_deleted is not None:
+            keys = keys.union(also_deleted.select(*keys.columns))
+        keys = keys.distinct()
+        new_parts = [r[0] for r in staged_batch.select(partition_col).distinct().collect()]
+        if old_partitions is None:
+            old_partitions = [r[0] for r in target.join(keys, keys.columns, "left_semi").select(partition_col).distinct().collect()]
+        touched = list(dict.fromkeys([*new_parts, *old_partitions]))
+        if touched:
+            kept = target.filter(in_partitions(partition_col, touched)).join(keys, keys.columns, "left_anti")
+            replace_partitions(spark, kept.unionByName(staged_batch), path, partition_col, touched, schema,
+                               surely_present=new_parts)
         return touched
     finally:
         if staged_batch_path is not None:
