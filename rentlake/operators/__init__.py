@@ -2,10 +2,10 @@
 
 from rentlake.operators.dedup import dedup_latest, version_order
 from rentlake.operators.joins import attach_counts, attach_scalars, differing_keys, left_join_fanout
-from rentlake.operators.windows import range_counts
+from rentlake.operators.windows import latest_until, range_counts, totals_before
 from rentlake.operators.stats import rank_quantiles, zscore_outliers
 
 __all__ = [
     "dedup_latest", "version_order", "attach_counts", "attach_scalars", "differing_keys", "left_join_fanout",
-    "range_counts", "rank_quantiles", "zscore_outliers",
+    "latest_until", "range_counts", "totals_before", "rank_quantiles", "zscore_outliers",
 ]

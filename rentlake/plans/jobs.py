@@ -16,7 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import differing_keys
-from rentlake.plans import analyses, approx, build, facts, marts, metrics, privacy, quality, refresh, replay, touched
+from rentlake.plans import (analyses, approx, attribution, build, facts, history, marts, metrics, privacy, quality, refresh, replay, risk,
+                            touched)
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
@@ -265,6 +266,29 @@ def revenue_share_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.revenue_share_by_partner(Models.from_dir(spark, tables_dir).fct_bookings)
 
 
+def revenue_by_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and revenue by the marketing channel and campaign that last brought the user in."""
+    m = Models.from_dir(spark, tables_dir)
+    return attribution.revenue_by_last_touch(m.stg_sessions, m.fct_bookings)
+
+
+def segment_cancellation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booking's risk segment with the segment's cancellation rate."""
+    return risk.segment_cancellation_risk(Models.from_dir(spark, tables_dir).fct_bookings)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as known when the month closed, beside what it is now."""
+    m = Models.from_dir(spark, tables_dir)
+    return history.revenue_restatement(m.raw, m.fct_bookings)
+
+
+def snapshot_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of partner attributes with validity periods, and return it as read back."""
+    snapshots = history.snapshot_partners(Models.from_dir(spark, tables_dir).raw.partners)
+    return overwrite_table(snapshots, job_path(spark, tables_dir, "snapshot_partners", "partner_history"))
+
+
 # Marts and privacy ---------------------------------------------------------------------
 
 def agg_conversion_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

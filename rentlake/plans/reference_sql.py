@@ -612,3 +612,75 @@ STREAM_DEFECT_MONITOR_SQL = (
     "'cancelled', 'no_show', 'completed'), false)) AS BIGINT) AS unknown_status FROM raw_bookings GROUP BY 1) a "
     "JOIN (SELECT CAST(ingested_at AS DATE) AS arrival_date, count(*) AS n FROM (SELECT DISTINCT * FROM raw_bookings) "
     "GROUP BY 1) d ON d.arrival_date = a.arrival_date")
+
+# Retroactive loads leave what a full build gives.
+LOAD_FCT_SESSIONS_RETROACTIVE_SQL = LOAD_FCT_SESSIONS_FULL_SQL
+LOAD_FCT_BOOKINGS_RETROACTIVE_SQL = LOAD_FCT_BOOKINGS_FULL_SQL
+
+# Every booking against every earlier marketing session of its user.
+REVENUE_BY_LAST_TOUCH_SQL = query("""
+SELECT CASE WHEN t.booking_id IS NULL THEN o.channel ELSE t.channel END AS channel,
+       CASE WHEN t.booking_id IS NULL THEN o.utm_source ELSE t.utm_source END AS utm_source,
+       CASE WHEN t.booking_id IS NULL THEN o.utm_campaign ELSE t.utm_campaign END AS utm_campaign,
+       count(*) AS bookings, CAST(sum(b.valid_revenue_amount) AS DECIMAL(38,2)) AS revenue,
+       count(*) FILTER (WHERE t.touch_id IS DISTINCT FROM b.session_id AND t.booking_id IS NOT NULL) AS moved_bookings
+FROM counted b LEFT JOIN touches t ON t.booking_id = b.booking_id LEFT JOIN stg_sessions o ON o.session_id = b.session_id
+GROUP BY 1, 2, 3""", """, counted AS (
+  SELECT * FROM fct_bookings WHERE NOT has_cancellation AND valid_revenue_amount IS NOT NULL),
+touches AS (
+  SELECT * FROM (
+    SELECT b.booking_id, s.session_id AS touch_id, s.channel, s.utm_source, s.utm_campaign,
+           row_number() OVER (PARTITION BY b.booking_id ORDER BY s.started_at DESC, s.session_id DESC) AS rn
+    FROM counted b JOIN stg_sessions s ON s.user_id = b.user_id AND s.started_at <= b.booked_at
+    WHERE NOT coalesce(s.is_bot, false) AND s.channel <> 'direct')
+  WHERE rn = 1)""")
+
+# Every booking against every earlier one of its partner.
+SEGMENT_CANCELLATION_RISK_SQL = query("""
+SELECT booking_id, partner_history, amount_band, lead_time, count(*) OVER w AS segment_bookings,
+       CAST(count(*) FILTER (WHERE cancelled) OVER w AS DOUBLE) / count(*) OVER w AS segment_cancellation_rate
+FROM segmented WINDOW w AS (PARTITION BY partner_history, amount_band, lead_time)""", """, histories AS (
+  SELECT b.booking_id, count(e.booking_id) AS n,
+         count(*) FILTER (WHERE e.is_late_cancellation AND e.cancelled_at < b.booked_at) AS late
+  FROM fct_bookings b LEFT JOIN fct_bookings e ON e.partner_id = b.partner_id AND e.booked_at < b.booked_at
+  GROUP BY b.booking_id),
+segmented AS (
+  SELECT b.booking_id,
+         CASE WHEN h.n = 0 THEN 'new' WHEN h.late = 0 THEN 'none' WHEN h.late * 20 <= h.n THEN 'low' ELSE 'high' END AS partner_history,
+         CASE WHEN b.total_amount IS NULL OR b.total_amount <= 0 THEN 'invalid' WHEN b.total_amount > 15000 THEN 'high'
+              ELSE 'normal' END AS amount_band,
+         CASE WHEN b.pickup_date - CAST(b.booked_at AS DATE) <= 2 THEN 'short'
+              WHEN b.pickup_date - CAST(b.booked_at AS DATE) <= 14 THEN 'medium' ELSE 'long' END AS lead_time,
+         b.booking_status = 'cancelled' OR b.has_cancellation AS cancelled
+  FROM fct_bookings b JOIN histories h ON h.booking_id = b.booking_id)""")
+
+_HISTORY_COLUMNS = ["partner_name", "country", "tier", "status", "commission_rate", "contact_email"]
+_SAME_PARTNER = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _HISTORY_COLUMNS)
+SNAPSHOT_PARTNERS_SQL = f"""
+WITH versions AS (
+  SELECT partner_id, partner_name, upper(country) AS country, lower(tier) AS tier, lower(status) AS status, commission_rate,
+         lower(contact_email) AS contact_email, coalesce(updated_at, created_at) AS valid_from
+  FROM raw_partners
+  QUALIFY row_number() OVER (PARTITION BY partner_id, coalesce(updated_at, created_at) ORDER BY
+    {_asc("partner_name, country, tier, status, commission_rate, created_at, updated_at, contact_email")}) = 1),
+changes AS (
+  SELECT *, row_number() OVER w > 1 AND {_SAME_PARTNER} AS same FROM versions
+  WINDOW w AS (PARTITION BY partner_id ORDER BY valid_from))
+SELECT partner_id, {", ".join(_HISTORY_COLUMNS)}, valid_from, lead(valid_from) OVER w AS valid_to, lead(true) OVER w IS NULL AS is_current
+FROM changes WHERE NOT same WINDOW w AS (PARTITION BY partner_id ORDER BY valid_from)"""
+
+# One build of the booking fact for each month's close.
+_CLOSES = [("2024-10-01", "2024-11-01"), ("2024-11-01", "2024-12-01"), ("2024-12-01", "2025-01-01"), ("2025-01-01", "2025-02-01"),
+           ("2025-02-01", "2025-03-01"), ("2025-03-01", "2025-04-01")]
+_COUNTED = "CASE WHEN NOT has_cancellation THEN coalesce(valid_revenue_amount, 0) ELSE 0 END"
+_AT_CLOSE = " UNION ALL ".join(
+    f"SELECT booking_id, DATE '{month}' AS m, {_COUNTED} AS revenue FROM fct_bookings_{i} WHERE date_trunc('month', booked_at) = DATE '{month}'"
+    for i, (month, _) in enumerate(_CLOSES))
+REVENUE_RESTATEMENT_SQL = query("""
+SELECT coalesce(c.m, n.m) AS booked_month, count(c.m) AS bookings_at_close, count(n.m) AS bookings_now,
+       CAST(coalesce(sum(c.revenue), 0) AS DECIMAL(38,2)) AS revenue_at_close, CAST(coalesce(sum(n.revenue), 0) AS DECIMAL(38,2)) AS revenue_now,
+       CAST(coalesce(sum(n.revenue), 0) - coalesce(sum(c.revenue), 0) AS DECIMAL(38,2)) AS revenue_change,
+       count(*) FILTER (WHERE coalesce(c.revenue, 0) <> coalesce(n.revenue, 0)) AS restated_bookings
+FROM at_close c FULL JOIN now n ON n.booking_id = c.booking_id AND n.m = c.m GROUP BY 1""",
+    "".join(models_as_of(f"_{i}", close) for i, (_, close) in enumerate(_CLOSES))
+    + f", at_close AS ({_AT_CLOSE}), now AS (SELECT booking_id, CAST(date_trunc('month', booked_at) AS DATE) AS m, {_COUNTED} AS revenue FROM fct_bookings)")

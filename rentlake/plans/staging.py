@@ -120,10 +120,16 @@ def stage_partners(raw: DataFrame, commission_range: tuple[float, float] = COMMI
     """Current record per partner_id (latest of updated_at, else created_at); country
     upper-cased; tier, status and email lower-cased; commission flagged outside the range."""
     changed = F.coalesce(F.col("updated_at"), F.col("created_at"))
-    lo, hi = commission_range
     latest = dedup_latest(raw, "partner_id", [changed], tiebreak=[c for c in raw.columns if c != "partner_id"])
+    return clean_partners(latest, commission_range)
+
+
+def clean_partners(latest: DataFrame, commission_range: tuple[float, float] = COMMISSION_RANGE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Casing and the commission flag on already deduplicated raw partner rows; ``keep`` names
+    extra columns passed through."""
+    lo, hi = commission_range
     rate = F.col("commission_rate")
-    return latest.select(
+    return latest.select(*keep,
         "partner_id", "partner_name",
         upper_text("country").alias("country"),
         lower_text("tier").alias("tier"),

@@ -27,6 +27,7 @@ CHECKED = [
     "protect_pii_users", "protect_pii_sessions", "mask_partner_contacts",
     "load_fct_sessions_incremental", "load_fct_bookings_incremental", "incremental_drift_audit",
     "repair_fct_bookings_months", "nightly_build", "export_results_csv",
+    "revenue_by_last_touch", "segment_cancellation_risk", "snapshot_partners", "revenue_restatement",
 ]
 
 
