@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import differing_keys
-from rentlake.plans import (analyses, approx, attribution, build, facts, history, marts, metrics, privacy, quality, refresh, replay, risk,
-                            touched)
+from rentlake.plans import (analyses, approx, attribution, build, facts, history, marts, metrics, privacy, quality, quality_history as quality_runs, refresh,
+                            replay, risk, touched)
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
@@ -145,7 +145,7 @@ def observed_ltv_rows(m: Models) -> DataFrame:
 # Data-quality checks -------------------------------------------------------------
 
 def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return Models.from_dir(spark, tables_dir).materialized().all_models()
+    return Models.from_dir(spark, tables_dir).materialized(quality.checked_columns()).all_models()
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +197,23 @@ def trust_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.trust_gate(quality.quality_report(_checked_models(spark, tables_dir)))
 
 
+# Quality runs of a history: each sees what had arrived by the start of a month, the last one everything.
+QUALITY_RUNS = [dt.datetime(2024, 11, 1), dt.datetime(2024, 12, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1),
+                dt.datetime(2025, 4, 1), None]
+
+
+def quality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the check suite as of several dates, and return the stored history of its results."""
+    raw = Models.from_dir(spark, tables_dir).raw
+    history, alerts = (job_path(spark, tables_dir, "quality_history", table) for table in ("history", "alerts"))
+    for run, moment in enumerate(QUALITY_RUNS, 1):
+        models = Models(raw if moment is None else raw.arrived_before(moment)).materialized(quality.checked_columns())
+        quality_runs.record_run(quality.quality_report(models.all_models()), history, alerts, run)
+        models.discard()
+    found = quality_runs.read_history(spark, history)
+    return found.select("run", *[c for c in found.columns if c != "run"])
+
+
 def defect_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of defect in the raw inputs."""
     return quality.defect_profile(Models.from_dir(spark, tables_dir).raw)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.plans import dims, enrich, staging
 from rentlake.schemas import BOOKING_FACT_COLUMNS, SESSION_FACT_COLUMNS
+from rentlake.sinks import delete_scratch, read_table, scratch_folder
 from rentlake.sources import RawTables, load_raw_tables
 
+STAGING = ["stg_sessions", "stg_searches", "stg_bookings", "stg_cancellations", "stg_partners"]
+
 
 class Models:
     """Staging, intermediate, dimension and fact-row DataFrames of one set of raw tables.
@@ -73,21 +76,38 @@ class Models:
         return enrich.collapsed_bookings(self.stg_bookings, self.stg_partners, self.stg_cancellations).select(
             *BOOKING_FACT_COLUMNS)
 
-    def materialized(self) -> "Models":
-        """A copy whose staging and intermediate models are checkpointed to the shared folder.
+    def materialized(self, columns: dict[str, list[str]] | None = None) -> "Models":
+        """A copy whose models are stored as Parquet in a scratch folder and read back.
 
         Used when many outputs read the same models (the check suite, the
-        nightly build): each model is computed once and read back instead of
-        recomputed per output, and the checkpoint cuts the lineage so a lost
-        executor does not replay the whole build.
+        nightly build): each model is computed once instead of once per output,
+        reads take only the columns they need, and a lost executor doesn't
+        replay the whole build. With ``columns``, the models built on staging are
+        stored with these columns alone. ``discard`` deletes the folder; otherwise it
+        lasts until the process ends.
         """
         other = Models(self.raw)
-        for name in ["stg_sessions", "stg_searches", "stg_bookings", "stg_cancellations", "stg_partners"]:
-            other.__dict__[name] = getattr(self, name).checkpoint(eager=True)
-        for name in ["int_sessions_enriched", "int_bookings_enriched", "fct_bookings"]:
-            other.__dict__[name] = getattr(other, name).checkpoint(eager=True)
+        spark = self.raw.sessions.sparkSession
+        other.folder = scratch_folder(spark, "models")
+
+        def store(name: str, df: DataFrame) -> None:
+            df.write.parquet(f"{other.folder}/{name}")
+            other.__dict__[name] = read_table(spark, f"{other.folder}/{name}", df.schema)
+
+        for name in STAGING:
+            store(name, getattr(self, name))
+        if columns is None:
+            for name in ["int_sessions_enriched", "int_bookings_enriched", "fct_bookings"]:
+                store(name, getattr(other, name))
+        else:
+            for name, df in [(n, getattr(other, n)) for n in columns if n not in STAGING]:
+                store(name, df.select(*columns[name]))
         return other
 
+    def discard(self) -> None:
+        """Delete what ``materialized`` stored. DataFrames built on it can no longer be read."""
+        delete_scratch(self.raw.sessions.sparkSession, self.folder)
+
     def all_models(self) -> dict[str, DataFrame]:
         """Every model by its published name."""
         names = [

@@ -67,7 +67,15 @@ RELATIONSHIPS = [
 CRITICAL_TYPES = ("not_null", "unique", "relationships", "valid_session_timing", "valid_trip_dates")
 WARNING_TYPES = ("accepted_values",)
 
-_VALUE_COUNT_SCHEMA = "model string, column_name string, value string, occurrences bigint"
+
+
+def checked_columns() -> dict[str, list[str]]:
+    """The columns of each model that the suite reads."""
+    columns = {model: {KEYS[model], *required} for model, required in NOT_NULL.items()}
+    for child, column, parent, parent_column in RELATIONSHIPS:
+        columns[child].add(column)
+        columns[parent].add(parent_column)
+    return {model: sorted(names) for model, names in columns.items()}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

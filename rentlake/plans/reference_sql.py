@@ -684,3 +684,14 @@ SELECT coalesce(c.m, n.m) AS booked_month, count(c.m) AS bookings_at_close, coun
 FROM at_close c FULL JOIN now n ON n.booking_id = c.booking_id AND n.m = c.m GROUP BY 1""",
     "".join(models_as_of(f"_{i}", close) for i, (_, close) in enumerate(_CLOSES))
     + f", at_close AS ({_AT_CLOSE}), now AS (SELECT booking_id, CAST(date_trunc('month', booked_at) AS DATE) AS m, {_COUNTED} AS revenue FROM fct_bookings)")
+
+# The report over what had arrived by the start of each month, and over everything.
+_RUN_DATES = ["2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01", "2025-03-01", "2025-04-01", "9999-01-01"]
+_CHECK_NAMES = ["unique_rows", "accepted_rows", "relationship_rows", "report"]
+_ANY_NAME_RE = _re.compile(r"(?<!')\b(" + "|".join(sorted(_MODEL_NAMES + _CHECK_NAMES, key=len, reverse=True)) + r")\b(?!')")
+QUALITY_HISTORY_SQL = query("""
+SELECT run, model, check_type, column_name, failures, passed, lag(failures) OVER w AS previous_failures,
+       NOT passed AND coalesce(lag(passed) OVER w, true) AS newly_failed
+FROM runs WINDOW w AS (PARTITION BY model, check_type, column_name ORDER BY run)""",
+    "".join(models_as_of(f"_{i}", date) + _ANY_NAME_RE.sub(lambda m, i=i: f"{m.group(1)}_{i}", _REPORT_CTES) for i, date in enumerate(_RUN_DATES, 1))
+    + ", runs AS (" + " UNION ALL ".join(f"SELECT {i} AS run, * FROM report_{i}" for i in range(1, len(_RUN_DATES) + 1)) + ")")
