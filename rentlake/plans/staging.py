@@ -53,7 +53,11 @@ def stage_searches(raw: DataFrame) -> DataFrame:
 def stage_searches_from_latest(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaning and the reversed-trip filter on already deduplicated raw search rows; ``keep``
     names extra columns passed through."""
-    reversed_trip = flag(F.col("dropoff_date") < F.col("pickup_date"))
+    return clean_searches(latest, keep).filter(~F.col("is_invalid_trip_dates"))
+
+
+def clean_searches(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same cleaning with reversed trips flagged but kept."""
     return latest.select(*keep,
         "search_id", "session_id", "searched_at",
         lower_text(trim_spaces("pickup_location")).alias("pickup_location"),
@@ -61,8 +65,8 @@ def stage_searches_from_latest(latest: DataFrame, keep: tuple[str, ...] = ()) ->
         "pickup_date", "dropoff_date",
         lower_text("car_category").alias("car_category"),
         "num_results", "partner_id_clicked", "price_shown",
-        reversed_trip.alias("is_invalid_trip_dates"),
-    ).filter(~F.col("is_invalid_trip_dates"))
+        flag(F.col("dropoff_date") < F.col("pickup_date")).alias("is_invalid_trip_dates"),
+    )
 
 
 def latest_bookings(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rentlake.sinks import overwrite_table
+
 
 def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered, comma-separated delivery files with ``schema`` and no type inference.
@@ -28,3 +30,13 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+def land_delivered_csv(spark: SparkSession, path: str, schema: T.StructType, landing: str) -> DataFrame:
+    """Load delivery files into the typed Parquet table ``landing`` and return it.
+
+    A reader parses only the columns it is asked for, so a bad value would pass
+    until someone reads its column. Here every value is parsed before the table
+    exists.
+    """
+    return overwrite_table(read_delivered_csv(spark, path, schema), landing)

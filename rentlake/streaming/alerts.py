@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.schemas import RAW_SEARCHES
-from rentlake.sinks import upsert_by_key
+from rentlake.sinks import table_exists, upsert_by_key
 from rentlake.streaming.refresh import arrival_stream
 
 ALERT_SCHEMA = "session_id string, window_start timestamp_ntz, window_end timestamp_ntz, searches bigint, " \
                "window_date date"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def window_counts(searches: DataFrame, minutes: int = 5) -> DataFrame:
@@ -36,22 +38,33 @@ def run_burst_alerts(spark: SparkSession, source: str, alerts: str, checkpoint:
     In update mode each micro-batch emits the windows whose count changed;
     those above the threshold are upserted into the alert table keyed by
     (session_id, window_start), which makes a replayed batch harmless.
+
+    The state of a large search log doesn't fit an executor's heap, so it is kept in RocksDB
+    on its disk.
     """
     counts = window_counts(arrival_stream(spark, source, RAW_SEARCHES, max_files_per_trigger), minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        crossing = batch.filter(F.col("searches") > threshold).withColumn(
-            "window_date", F.to_date("window_start"))
-        if crossing.take(1):
-            upsert_by_key(spark, crossing, alerts, ["session_id", "window_start"], "window_date")
+        # Each action on the batch would count all windows again.
+        crossing = batch.filter(F.col("searches") > threshold).withColumn("window_date", F.to_date("window_start")).persist()
+        try:
+            dates = [r[0] for r in crossing.select("window_date").distinct().collect()]
+            if dates:
+                upsert_by_key(spark, crossing, alerts, ["session_id", "window_start"], "window_date", old_partitions=dates)
+        finally:
+            crossing.unpersist()
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (counts.writeStream.outputMode("update").foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    try:
-        return spark.read.schema(ALERT_SCHEMA).parquet(alerts).drop("window_date")
-    except Exception:
-        return spark.createDataFrame([], ALERT_SCHEMA).drop("window_date")
+    """All alerts so far; none if none was ever raised."""
+    found = spark.read.schema(ALERT_SCHEMA).parquet(alerts) if table_exists(spark, alerts) else spark.createDataFrame([], ALERT_SCHEMA)
+    return found.drop("window_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions import hour_start, with_decimal38
 from rentlake.plans import analyses, enrich
-from rentlake.sinks import overwrite_table, read_table, replace_partitions, table_exists
+from rentlake.sinks import in_partitions, overwrite_table, replace_partitions, table_exists
 from rentlake.streaming.refresh import BOOKINGS, SEARCHES, SESSIONS, read_keyed, run_refresh
 
 HOURLY_PARTITION = "booked_month"
@@ -25,26 +25,28 @@ def _hourly_with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(HOURLY_PARTITION, F.trunc(F.col("booked_hour"), "month"))
 
 
-def run_hourly_bookings(spark: SparkSession, source: str, keyed: str, hourly: str, checkpoint: str,
+def run_hourly_bookings(spark: SparkSession, source: str, keyed: str, hourly: str, checkpoint: str, journal: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Keep the hourly booking table current as booking records arrive.
 
     Each micro-batch is folded into the keyed booking table; the months it
     touched (where old and new versions of its bookings lie) are then
     re-aggregated from the keyed table and replace those months of the hourly
-    table, so a later version moves a booking between hours exactly.
+    table, so a later version moves a booking between hours exactly. ``journal``
+    keeps the touched months of each batch, so that both tables agree even if the job
+    stops between the two writes.
     """
     def refresh_months(touched: list) -> None:
         if not touched:
             return
-        months = read_table(spark, keyed, BOOKINGS.stored_schema()).filter(F.col(BOOKINGS.partition).isin(touched))
-        rows = _hourly_with_month(hourly_bookings(BOOKINGS.clean(months.drop(BOOKINGS.partition))))
+        months = BOOKINGS.read(spark, keyed).filter(in_partitions(BOOKINGS.partition, touched))
+        rows = _hourly_with_month(hourly_bookings(months))
         if not table_exists(spark, hourly):
             overwrite_table(rows, hourly, HOURLY_PARTITION)
         else:
             replace_partitions(spark, rows, hourly, HOURLY_PARTITION, touched, rows.schema)
 
-    run_refresh(spark, source, keyed, checkpoint, BOOKINGS, refresh_months, max_files_per_trigger)
+    run_refresh(spark, source, keyed, checkpoint, BOOKINGS, refresh_months, max_files_per_trigger, journal)
 
 
 def read_hourly_bookings(spark: SparkSession, hourly: str) -> DataFrame:

@@ -17,7 +17,8 @@ MONITOR_COLUMNS = ["arrival_date", "rows_arrived", "late_rows", "repeated_rows",
 
 def arrival_partials(batch: DataFrame) -> DataFrame:
     """Per arrival date and distinct row (by content hash): how often it arrived and its flags."""
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in batch.columns])), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in batch.columns]), exact), 256)
     late = F.col("ingested_at") > F.col("booked_at") + F.expr("INTERVAL 24 HOURS")
     amount = F.col("total_amount")
     return batch.select(
@@ -55,13 +56,13 @@ def run_defect_monitor(spark: SparkSession, source: str, partials: str, monitor:
     """Keep one monitoring row per arrival date current as booking records arrive.
 
     Each micro-batch writes its per-row partials into its own ``batch_id``
-    partition (overwritten on replay, so a replay never double counts), then
-    the arrival dates it touched are recomputed from all partials and replace
-    those dates in the monitor table.
+    partition (overwritten on replay, so a replay never double counts), by
+    arrival date. The dates it touched are then recomputed from the partials of
+    these dates alone, and replaced in the monitor table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = arrival_partials(batch)
-        part.write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        part.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{partials}/batch_id={batch_id}")
         schema = part.schema.add("batch_id", "long")
         written = read_table(spark, partials, schema).filter(F.col("batch_id") == batch_id)
         dates = [r[0] for r in written.select("arrival_date").distinct().collect()]

@@ -10,8 +10,7 @@ import pytest
 
 from rentlake.plans import facts, jobs, refresh
 from rentlake.plans.models import Models
-from rentlake.schemas import RAW_SCHEMAS
-from rentlake.sources import RawTables
+from tests.made_up import moment, raw_tables
 
 LOADS = {"sessions": (jobs.load_fct_sessions_retroactive, jobs.load_fct_sessions_full),
          "bookings": (jobs.load_fct_bookings_retroactive, jobs.load_fct_bookings_full)}
@@ -30,17 +29,6 @@ def test_a_retroactive_load_equals_a_full_build(spark, small_dir, odd_dir, which
     assert retroactive.exceptAll(full).count() == full.exceptAll(retroactive).count() == 0
 
 
-def moment(day: int) -> dt.datetime:
-    return dt.datetime(2025, 1, day)
-
-
-def raw_tables(spark, **rows) -> RawTables:
-    """Raw tables from made-up rows, given as the columns that matter."""
-    frames = {name: spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows.get(name[4:], [])], schema)
-              for name, schema in RAW_SCHEMAS.items()}
-    return RawTables(*[frames[f"raw_{name}"] for name in ("sessions", "searches", "bookings", "cancellations", "partners")])
-
-
 def test_late_rows_move_counts_remove_bots_and_are_loaded_once(spark, scratch):
     def session(i, start, arrived, **more):
         return {"session_id": i, "started_at": moment(start), "ingested_at": moment(arrived), "is_bot": False} | more
