@@ -102,3 +102,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = {r.id: r.component for r in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = {i: 100 for i in range(101, 141)} | {i: 7 for i in range(200, 260)}
     assert {i: c for i, c in found.items() if i != c} == expected
+
+
+def test_lines_alike_but_for_one_word(spark):
+    """Ten thousand variants of a short line, none similar enough, and of a long one, all of which repeat the first."""
+    long = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"one two three four five six seven eight end{i}\n{long} end{i}") for i in range(10_000)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n")
+    assert {(r.n, r["count"]) for r in found.groupBy("n").count().collect()} == {(0, 1), (1, 9_999)}
