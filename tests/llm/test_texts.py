@@ -217,3 +217,14 @@ def test_toxicity_of_odd_texts_and_without_labels(spark, docs):
     assert {r.toxicity for r in score_toxicity(docs, fit_on_labels(docs, labels)).collect()} == {0.5}
     model = fit(["grim foul words here"] * 9, ["mild kind words there"] * 9)
     assert all(0 <= r.toxicity <= 1 for r in score_toxicity(docs, model).collect())
+
+
+def test_secrets_in_very_long_strings_and_layers():
+    """Unbroken strings with stray escapes take time in proportion; layers that expand to many megabytes are read in pieces. All made up."""
+    long = "Zz9-" * 250_000
+    assert find_in_text("%" + long + " token=abcdefgh1") == [("assign", len(long) + 2, len(long) + 17, "")]
+    assert find_in_text("\\u" + long) == []
+    assert find_in_text(f"{long}%20password%3Dabcdefgh1") == [("assign", 0, len(long) + 23, "url")]
+    assert [s[0] for s in find_in_text("%" + "25" * 200_000 + "3D")] == ["hex"]
+    layer = base64.b64encode(gzip.compress(b"some plain words " * 600_000 + b"password=abcdefgh1 " + b"and more words " * 600_000)).decode()
+    assert find_in_text(f"x {layer}") == [("assign", 2, 2 + len(layer), "base64>gzip")]
