@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from os.path import commonprefix
@@ -27,23 +28,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Elements whose text is never read, and those that hold something other than the article.
-UNREAD = "script style noscript template svg iframe textarea select object canvas title".split()
-FURNITURE = "head nav footer aside form menu dialog button".split()
-# Words in an element's class, id or role that say the same.
-FURNITURE_NAMES = ("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-                   "disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related share "
-                   "sharing sidebar signup social sponsored subscribe toolbar widget").split()
+# Elements whose content is no markup and never read, and those that hold something other than the article.
+UNREAD = "script style noscript template iframe textarea title".split()
+FURNITURE = "head nav footer aside form menu dialog button svg select object canvas".split()
+# Names in an element's class, id or role that say the same, alone or with each other and words for places and shapes:
+# 'site-footer' and 'comments-area', but not 'has-sidebar' or 'comments-open'.
+FURNITURE_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
+ disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related share
+ sharing sidebar signup social sponsored subscribe toolbar widget""".split())
+PLACE_NAMES = set("""area bar block bottom box button buttons container form global group inner left links list main modal outer overlay page
+ panel posts primary right row secondary section side site slot stories sub top unit wrap wrapper""".split())
 ARTICLE = "article main".split()
 # Elements that begin and end a line of text.
 BLOCKS = set("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3
  h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<unread>{'|'.join(UNREAD)})\b[^>]*>.*?(?:</(?P=unread)\s*>|\Z)"
+# A start tag of one of these ends the element before it.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+            "option": {"option"}, "p": BLOCKS}
+
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<unread>{'|'.join(UNREAD)})(?=[\s/>])[^>]*>.*?(?:</(?P=unread)\s*>|\Z)"
                     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_NAMED_FURNITURE = re.compile(rf"(?:^|[\s_-])(?:{'|'.join(FURNITURE_NAMES)})(?:$|[\s_-])", re.I)
 
 
 @dataclass
@@ -56,22 +63,43 @@ class Line:
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    return any(_NAMED_FURNITURE.search(a or b or c) for a, b, c in _NAMES.findall(attributes)) if attributes.strip() else False
+    if tag in ARTICLE or not attributes.strip():
+        return False
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).lower().split():
+            parts = {part for part in re.split(r"[_-]+|\d+", name) if part}
+            known = parts & FURNITURE_NAMES
+            # An article has a header of its own, with the headline.
+            if known and parts <= FURNITURE_NAMES | PLACE_NAMES and not (in_article and known == {"header"}):
+                return True
+    return False
 
 
 def page_lines(source: str) -> list[Line]:
-    """The text lines of a page: one for each block with text, white space made single."""
+    """The text lines of a page: one for each block with text, white space made single.
+
+    An element without an end tag ends with the element around it, or where HTML
+    ends it by itself.
+    """
     lines: list[Line] = []
     parts: list[str] = []
-    furniture, depth = "", 0  # the outermost furniture element now open, and how often its tag is open in it
-    article = 0
+    tags: list[str] = []  # the elements now open
+    times: Counter[str] = Counter()  # and how often each tag is among them
+    furniture = 0  # how many elements are open down to the outermost one that is furniture; 0 outside
     at = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append(Line(text, bool(furniture), article > 0))
+            lines.append(Line(text, bool(furniture), times["article"] + times["main"] > 0))
+
+    def close() -> None:
+        nonlocal furniture
+        if len(tags) == furniture:
+            end_line()
+            furniture = 0
+        times[tags.pop()] -= 1
 
     for token in _TOKEN.finditer(source):
         parts.append(source[at:token.start()])
@@ -79,21 +107,29 @@ def page_lines(source: str) -> list[Line]:
         tag = (token["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if tag not in BLOCKS and tag not in FURNITURE and not (tag and token["rest"]):
+        if not tag or tag in VOID or tag in ("html", "body"):
+            if tag in BLOCKS:
+                end_line()
             continue
-        closing = bool(token["close"])
-        starts = not closing and not furniture and tag not in VOID and tag not in ("html", "body") \
-            and _is_furniture(tag, token["rest"], article > 0)
-        if tag in BLOCKS or starts:
+        if tag in BLOCKS:
             end_line()
+        if token["close"]:
+            if times[tag]:
+                while tags[-1] != tag:
+                    close()
+                close()
+            continue
+        while tags and tag in ENDED_BY.get(tags[-1], ()):
+            close()
+        if tag == "svg" and token["rest"].endswith("/"):
+            continue
+        starts = not furniture and _is_furniture(tag, token["rest"], times["article"] + times["main"] > 0)
+        if starts:
+            end_line()
+        tags.append(tag)
+        times[tag] += 1
         if starts:
-            furniture, depth = tag, 1
-        elif furniture == tag:
-            depth += -1 if closing else 1
-            if depth == 0:
-                furniture = ""
-        elif tag in ARTICLE and not furniture:
-            article = max(0, article + (-1 if closing else 1))
+            furniture = len(tags)
     parts.append(source[at:])
     end_line()
     return lines
@@ -101,6 +137,14 @@ def page_lines(source: str) -> list[Line]:
 
 def shared_places(lines: list[str], others: list[str]) -> set[int]:
     """Places in ``lines`` of a longest common subsequence with ``others``."""
+    # What both begin or end with belongs to one.
+    head = len(commonprefix([lines, others]))
+    tail = len(commonprefix([lines[head:][::-1], others[head:][::-1]]))
+    ends_with = set(range(len(lines) - tail, len(lines)))
+    return set(range(head)) | ends_with | {head + i for i in _common_places(lines[head:len(lines) - tail], others[head:len(others) - tail])}
+
+
+def _common_places(lines: list[str], others: list[str]) -> set[int]:
     places: dict[str, list[int]] = {}
     for i in range(len(others) - 1, -1, -1):
         places.setdefault(others[i], []).append(i)

@@ -81,3 +81,21 @@ def test_pipeline_stages_take_an_empty_table(spark, odd_dir):
     docs = corpus_pipeline.read_table(spark, odd_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).collect() == []
+
+
+def test_markup_that_only_looks_like_furniture_keeps_its_text():
+    """Made-up pages with common class names, and elements without an end tag."""
+    def text(body: str) -> list[str]:
+        return [line.text for line in page_lines(body) if not line.furniture]
+
+    assert text('<div class="content has-sidebar">Story</div><div class="site-footer">Imprint</div>') == ["Story"]
+    assert text('<article class="post comments-open"><header class="entry-header"><h1>Headline</h1></header><p>Story</article>') == ["Headline", "Story"]
+    assert text('<body class="main nav-open"><div id="comments-area">Nice</div>Story') == ["Story"]
+    assert text("<p>One<svg/></p><p>Two</p><object-view>x</object-view><p>Three <svg><text>no</text></svg>more</p>") == ["One", "Two", "x", "Three", "more"]
+    assert text('<p class="share">Share this<p>Story</p><div><span class="ad">Buy</div><p>End') == ["Story", "End"]
+    assert text("<ul><li class=share>Share<li>One</ul><select><option>a<option>b</select><p>Two") == ["One", "Two"]
+
+
+def test_pages_with_thousands_of_equal_lines_are_aligned_quickly():
+    cells = page_lines("<table>" + "<tr><td>0</td></tr>" * 20_000 + "</table><p>{}</p>")
+    assert main_lines(cells, cells[:-1]) == [cells[-1].text]
