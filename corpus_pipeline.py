@@ -17,7 +17,7 @@ from rentlake.llm.decontamination import find_test_passages
 from rentlake.llm.jobs import read_table
 from rentlake.llm.line_dedup import remove_repeated_lines
 from rentlake.llm.near_duplicates import near_duplicates
-from rentlake.llm.quality_rules import good_documents
+from rentlake.llm.quality_rules import MEASURES, good_documents
 from rentlake.llm.scratch import written
 
 
@@ -29,10 +29,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents less the lines that resemble earlier ones, with their new lengths.
 
-    A document of which nothing is left goes.
+    A document that loses lines goes if fewer than 50 words are left, the least that
+    the quality rules ask for. What stays of a near copy is often no more than its few
+    edited lines.
     """
     rest = remove_repeated_lines(docs, removed="removed lines")
-    return (rest.where((F.col("removed lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    return (rest.where((F.col("removed lines") == 0) | (MEASURES["n_words"](F.col("text")) >= 50))
             .withColumn("n_chars", F.when(F.col("removed lines") == 0, F.col("n_chars")).otherwise(F.length("text")))
             .select(docs.columns))
 
