@@ -152,12 +152,12 @@ def whitened_vectors(vectors: DataFrame, components: int = 32) -> DataFrame:
     whole number. ``vectors`` has a ``vec_id`` and an array ``x``, without NULLs.
     """
     model = fit_whitening(vectors, "x", components)
-    white = written(whiten(vectors, model, "x", "whitened"), "whitened")
     sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
     apart = F.zip_with("x", sums, lambda x, s: F.lit(model.n) * x - s)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    white = written(whiten(vectors, model, "x", "whitened").select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
     explained = F.array(*[F.lit(float(v)) for v in model.explained]).cast("array<double>")
     error = covariance_error(white, "whitened", len(model.explained))
-    return (white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"), F.lit(error).cast("double").alias("identity_error")))
