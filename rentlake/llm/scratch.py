@@ -1,35 +1,5 @@
-"""Intermediate tables on the cluster's shared storage.
+"""Intermediate tables of the corpus operators; see ``rentlake.sinks.scratch``."""
 
-A written table cuts lineage like a checkpoint, keeps column pruning, and
-survives the loss of executors. The folders last as long as the results that
-read them may be used, so they are deleted when the Python process of the
-Spark driver ends.
-"""
+from rentlake.sinks.scratch import scratch_folder, written
 
-from __future__ import annotations
-
-import atexit
-
-from pyspark.sql import DataFrame, SparkSession
-
-from rentlake.session import scratch_path
-from rentlake.sinks.tables import delete_scratch
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh shared folder that is deleted when the process ends."""
-    path = scratch_path(spark, name)
-    atexit.register(_delete_quietly, spark, path)
-    return path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored as a Parquet table in a scratch folder and read back."""
-    path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _delete_quietly(spark: SparkSession, path: str) -> None:
-    if spark.sparkContext._jsc is not None:  # a stopped session can no longer reach the storage
-        delete_scratch(spark, path)
+__all__ = ["scratch_folder", "written"]

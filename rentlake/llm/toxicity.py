@@ -134,17 +134,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     labelled texts of that length, however many of each kind are in the sample.
     Without labels of both kinds no text can be told apart, and every score is 0.5.
     """
+    texts_by_id = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).where(F.length("text") <= longest)
     known = (labels.where(F.col(f"`{label}`").isin(0, 1))
              .select(F.col(f"`{id}`").alias("labelled"), (F.col(f"`{label}`") == 1).alias("is_toxic")))
     counts = {r.is_toxic: r["count"] for r in
-              docs.where(F.length(f"`{text}`") <= longest).select(F.col(f"`{id}`").alias("labelled"))
+              texts_by_id.select(F.col("id").alias("labelled"))
               .join(known.distinct(), "labelled").groupBy("is_toxic").count().collect()}
     texts = {}
     for value in (1, 0):
         ids = (labels.where(F.col(f"`{label}`") == value).select(F.col(f"`{id}`").alias("sampled")).distinct()
                .orderBy(F.xxhash64("sampled"), "sampled").limit(per_class))
-        found = (docs.join(F.broadcast(ids), F.col(f"`{id}`") == F.col("sampled"))  # at most per_class ids
-                 .select("sampled", F.col(f"`{text}`").alias("text")).where(F.length("text") <= longest))
+        found = texts_by_id.join(F.broadcast(ids), F.col("id") == F.col("sampled")).select("sampled", "text")  # at most per_class ids
         texts[value] = [r.text for r in sorted(found.collect())]
     return fit(texts[1], texts[0], counts[True] / counts[False] if len(counts) == 2 else None)
 

@@ -70,8 +70,8 @@ def digest(payload: bytes) -> str:
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
-    """An HTTP message's head, with the empty line that ends it, and its payload."""
-    head, end, payload = block.partition(b"\r\n\r\n")
+    """An HTTP message's head, with the empty line that ends it, and its payload. Any other block is all payload."""
+    head, end, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     return (head + end, payload) if end else (b"", block)
 
 

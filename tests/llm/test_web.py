@@ -6,7 +6,7 @@ import os
 
 import corpus_pipeline
 from rentlake.llm.main_text import main_lines, main_texts, page_lines
-from rentlake.llm.web_archives import convert_archives, digest, read_warc
+from rentlake.llm.web_archives import _split_http, convert_archives, digest, read_warc
 
 
 def page(body: str) -> str:
@@ -99,3 +99,8 @@ def test_markup_that_only_looks_like_furniture_keeps_its_text():
 def test_pages_with_thousands_of_equal_lines_are_aligned_quickly():
     cells = page_lines("<table>" + "<tr><td>0</td></tr>" * 20_000 + "</table><p>{}</p>")
     assert main_lines(cells, cells[:-1]) == [cells[-1].text]
+
+
+def test_only_http_messages_have_a_head():
+    assert _split_http(b"HTTP/1.1 200 OK\r\nA: b\r\n\r\nbody\r\n\r\nmore") == (b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n", b"body\r\n\r\nmore")
+    assert _split_http(b"one paragraph\r\n\r\nanother") == (b"", b"one paragraph\r\n\r\nanother")
