@@ -12,22 +12,30 @@ BOT_WINDOW_SECONDS = 300
 BOT_THRESHOLD = 50
 
 
-def funnel_counts(fct_sessions: DataFrame, dims: list[str]) -> DataFrame:
-    """Sessions, sessions with a search and sessions with a booking per group, with the three
-    conversion rates (percent, exact half-up to two decimals, NULL on a zero denominator)."""
+def stage_counts(fct_sessions: DataFrame, dims: list[str]) -> DataFrame:
+    """Sessions, sessions with a search and sessions with a booking per group."""
+    return fct_sessions.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        F.count_if(F.col("has_search")).alias("sessions_with_search"),
+        F.count_if(F.col("has_booking")).alias("sessions_with_booking"),
+    )
+
+
+def conversion_rates(counts: DataFrame) -> DataFrame:
+    """``stage_counts`` with the three conversion rates (percent, exact half-up to two decimals,
+    NULL on a zero denominator)."""
     return (
-        fct_sessions.groupBy(*dims)
-        .agg(
-            F.count(F.lit(1)).alias("total_sessions"),
-            F.count_if(F.col("has_search")).alias("sessions_with_search"),
-            F.count_if(F.col("has_booking")).alias("sessions_with_booking"),
-        )
-        .withColumn("session_to_search_rate_pct", pct_half_up("sessions_with_search", "total_sessions"))
+        counts.withColumn("session_to_search_rate_pct", pct_half_up("sessions_with_search", "total_sessions"))
         .withColumn("search_to_booking_rate_pct", pct_half_up("sessions_with_booking", "sessions_with_search"))
         .withColumn("session_to_booking_rate_pct", pct_half_up("sessions_with_booking", "total_sessions"))
     )
 
 
+def funnel_counts(fct_sessions: DataFrame, dims: list[str]) -> DataFrame:
+    """The conversion funnel per group: counts of its stages and the rates between them."""
+    return conversion_rates(stage_counts(fct_sessions, dims))
+
+
 def funnel_by_country_device(fct_sessions: DataFrame) -> DataFrame:
     """Conversion funnel of non-bot sessions by country and device, biggest groups first.
 

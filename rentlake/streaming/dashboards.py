@@ -1,4 +1,4 @@
-"""Live tables kept current from arriving records: hourly bookings and the session funnel."""
+"""Hourly booking counts and amounts kept current from arriving records."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions import hour_start, with_decimal38
-from rentlake.plans import analyses, enrich
 from rentlake.sinks import in_partitions, overwrite_table, replace_partitions, table_exists
-from rentlake.streaming.refresh import BOOKINGS, SEARCHES, SESSIONS, read_keyed, run_refresh
+from rentlake.streaming.refresh import BOOKINGS, run_refresh
 
 HOURLY_PARTITION = "booked_month"
 
@@ -53,36 +52,3 @@ def read_hourly_bookings(spark: SparkSession, hourly: str) -> DataFrame:
     schema = "booked_hour timestamp_ntz, currency string, bookings bigint, gross_amount decimal(38,2), " \
              f"{HOURLY_PARTITION} date"
     return spark.read.schema(schema).parquet(hourly).drop(HOURLY_PARTITION)
-
-
-def funnel_from_keyed(spark: SparkSession, keyed: dict[str, str]) -> DataFrame:
-    """The country and device funnel over the current keyed session, search and booking tables."""
-    sessions = read_keyed(spark, keyed["sessions"], SESSIONS)
-    searches = read_keyed(spark, keyed["searches"], SEARCHES)
-    bookings = read_keyed(spark, keyed["bookings"], BOOKINGS)
-    return analyses.funnel_by_country_device(enrich.enrich_sessions(sessions, searches, bookings))
-
-
-def run_funnel(spark: SparkSession, sources: dict[str, str], keyed: dict[str, str], dashboard: str,
-               checkpoints: dict[str, str], max_files_per_trigger: int | None = None) -> None:
-    """Keep the funnel dashboard table current as sessions, searches and bookings arrive.
-
-    Each stream folds into its keyed table; after every micro-batch the
-    dashboard is recomputed from the three keyed tables and replaced, so a
-    search or booking arriving before or long after its session, or a newer
-    session version, is reflected once all three have been seen.
-    """
-    specs = {"sessions": SESSIONS, "searches": SEARCHES, "bookings": BOOKINGS}
-
-    def publish(_touched: list) -> None:
-        if all(table_exists(spark, keyed[n]) for n in specs):
-            overwrite_table(funnel_from_keyed(spark, keyed), dashboard)
-
-    for name, spec in specs.items():
-        run_refresh(spark, sources[name], keyed[name], checkpoints[name], spec, publish, max_files_per_trigger)
-
-
-def read_funnel(spark: SparkSession, dashboard: str) -> DataFrame:
-    """The dashboard table, biggest groups first."""
-    return spark.read.parquet(dashboard).orderBy(
-        F.col("total_sessions").desc(), F.col("country").asc_nulls_last(), F.col("device").asc_nulls_last())

@@ -55,14 +55,16 @@ def arrival_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
-def fold_batch(batch: DataFrame, target: str, spec: KeyedSpec, before_write: Callable[[list], None] | None = None) -> list:
+def fold_batch(batch: DataFrame, target: str, spec: KeyedSpec, before_write: Callable[[list], None] | None = None,
+               note_changes: Callable[[DataFrame, DataFrame], None] | None = None) -> list:
     """Merge one micro-batch of raw rows into the keyed table at ``target``.
 
     The batch is reduced to its newest version per key, combined with the
     stored versions of the same keys and reduced again, then upserted. The
     merge only picks a maximum, so applying a batch twice, or batches in any
     order, gives the same table. Returns the touched partitions, which
-    ``before_write`` receives before anything is changed.
+    ``before_write`` receives before anything is changed. So does ``note_changes`` with the
+    stored rows of the batch's keys and those that will replace them.
 
     Of the whole table only keys are read, to learn in which months the batch's
     keys lie; versions are compared and rewritten in those months alone.
@@ -73,15 +75,18 @@ def fold_batch(batch: DataFrame, target: str, spec: KeyedSpec, before_write: Cal
     try:
         months = [r[0] for r in latest.select(F.trunc(spec.event_time, "month")).distinct().collect()]
         old_months: list = []
-        merged = latest
+        merged, replaced = latest, None
         if table_exists(spark, target):
             table, keys = spec.read(spark, target), latest.select(spec.key)
             old_months = [r[0] for r in table.join(keys, spec.key, "left_semi").select(spec.partition).distinct().collect()]
-            stored = table.filter(in_partitions(spec.partition, old_months)).join(keys, spec.key, "left_semi").select("delivered.*")
-            merged = dedup_latest(stored.unionByName(latest), spec.key, newest)
+            replaced = table.filter(in_partitions(spec.partition, old_months)).join(keys, spec.key, "left_semi")
+            merged = dedup_latest(replaced.select("delivered.*").unionByName(latest), spec.key, newest)
         if before_write is not None:
             before_write(list({*months, *old_months}))
-        return upsert_by_key(spark, spec.stored(merged), target, spec.key, spec.partition, old_partitions=old_months)
+        rows = spec.stored(merged)
+        if note_changes is not None:
+            note_changes(rows.limit(0) if replaced is None else replaced, rows)
+        return upsert_by_key(spark, rows, target, spec.key, spec.partition, old_partitions=old_months)
     finally:
         latest.unpersist()
 
@@ -121,6 +126,12 @@ def run_refresh(spark: SparkSession, source: str, target: str, checkpoint: str,
         if on_batch is not None:
             on_batch(list({*touched, *noted}))
 
+    run_batches(spark, source, checkpoint, spec, handle, max_files_per_trigger)
+
+
+def run_batches(spark: SparkSession, source: str, checkpoint: str, spec: KeyedSpec, handle: Callable[[DataFrame, int], None],
+                max_files_per_trigger: int | None = None) -> None:
+    """Pass every file now in ``source`` that ``checkpoint`` doesn't know yet to ``handle``, in numbered batches, and stop."""
     query = (
         arrival_stream(spark, source, spec.schema, max_files_per_trigger).writeStream
         .foreachBatch(handle)

@@ -8,10 +8,10 @@ from decimal import Decimal
 
 import pytest
 
-from rentlake.plans import staging
+from rentlake.plans import analyses, enrich, staging
 from rentlake.schemas import RAW_SEARCHES
 from rentlake.sources import land_delivered_csv
-from rentlake.streaming import alerts, dashboards, monitors, refresh
+from rentlake.streaming import alerts, dashboards, funnel, monitors, refresh
 from tests.made_up import moment, raw_tables
 
 
@@ -51,6 +51,61 @@ def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(spark, folder,
     assert found == {(moment(3), "BRL"): (1, Decimal(5)), (moment(40), "BRL"): (1, Decimal(12))}
 
 
+def test_the_funnel_follows_moved_and_late_records_and_any_stop(spark, folder, monkeypatch):
+    names = ["sessions", "searches", "bookings"]
+    folders = {kind: {n: f"{folder}/{kind}-{n}" for n in names} for kind in ("source", "keyed", "progress")}
+    seen = {n: [] for n in names}
+
+    def session(i, day, arrived, country="br", bot=False):
+        return {"session_id": i, "started_at": moment(day), "ingested_at": moment(arrived), "country": country, "device": "App", "is_bot": bot}
+
+    def search(i, of, day, pickup=60):
+        return {"search_id": i, "session_id": of, "searched_at": moment(day), "ingested_at": moment(day),
+                "pickup_date": moment(pickup).date(), "dropoff_date": moment(61).date()}
+
+    def deliver(**rows):
+        for n in names:
+            seen[n] += rows.get(n, [])
+            getattr(raw_tables(spark, **{n: rows.get(n, [])}), n).coalesce(1).write.mode("append").parquet(folders["source"][n])
+
+    def run():
+        funnel.run_funnel(spark, folders["source"], folders["keyed"], f"{folder}/state", f"{folder}/dashboard", folders["progress"])
+
+    def check():
+        raw = raw_tables(spark, **seen)
+        expected = analyses.funnel_by_country_device(enrich.enrich_sessions(
+            staging.stage_sessions(raw.sessions), staging.stage_searches(raw.searches), staging.stage_bookings(raw.bookings)))
+        assert funnel.read_funnel(spark, f"{folder}/dashboard").collect() == expected.collect()
+
+    # A search comes before its session, one belongs to none, and one is hidden for its dates.
+    deliver(sessions=[session("a", 3, 3), session("b", 4, 4), session("bot", 4, 4, bot=True)],
+            searches=[search("1", "a", 3), search("2", "late", 3), search("3", None, 3), search("4", "b", 4, pickup=70), search("5", "bot", 4)],
+            bookings=[booking("x", 3, 3, "10", session_id="a")])
+    run()
+    check()
+    for k, step in enumerate(("fold_batch", "change_activity", "delete_scratch"), 1):
+        # The late session comes; a changes country and month; search 1 and booking x move back and forth.
+        day = 10 * k
+        to, other = ("b", "late") if k % 2 else ("a", "b")
+        deliver(sessions=[session("late", 2, day), session("a", 30 + day, 31 + day, f"c{k}")], searches=[search("1", to, day)] * 2,
+                bookings=[booking("x", day, day, "10", session_id=other), booking(f"y{k}", day, day, "10", session_id="b")])
+        for stop_at in (0, 1, 1):  # once in the batch of each table; the next run repeats that batch first
+            calls, real = iter(range(9)), getattr(funnel, step)
+
+            def stopping(*args, real=real, calls=calls, stop_at=stop_at, **more):
+                result = real(*args, **more)
+                if next(calls) == stop_at:
+                    raise RuntimeError("stopped")
+                return result
+
+            with monkeypatch.context() as patch:
+                patch.setattr(funnel, step, stopping)
+                with pytest.raises(Exception, match="stopped"):
+                    run()
+        run()
+        check()
+
+
 def test_a_keyed_table_is_stored_clean_and_takes_versions_in_any_order(spark, folder):
     def search(day, arrived, pickup, dropoff):
         return {"search_id": "s", "searched_at": moment(day), "ingested_at": moment(arrived), "car_category": "SUV",
