@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import differing_keys
-from rentlake.plans import (analyses, approx, attribution, build, facts, history, marts, metrics, privacy, quality, quality_history as quality_runs, refresh,
-                            replay, risk, touched)
+from rentlake.plans import (analyses, approx, attribution, bridge, build, demand, facts, history, marts, metrics, privacy, quality,
+                            quality_history as quality_runs, refresh, replay, retention, review, risk, touched)
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
@@ -300,6 +300,36 @@ def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.revenue_restatement(m.raw, m.fct_bookings)
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How delivered booking value shrinks to revenue that counts, rule by rule."""
+    m = Models.from_dir(spark, tables_dir)
+    return bridge.revenue_bridge(m.raw.bookings, m.fct_bookings)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, bookings and revenue of each first-access month's users in the months that follow."""
+    m = Models.from_dir(spark, tables_dir)
+    return retention.user_retention(m.stg_sessions, m.fct_bookings)
+
+
+def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and bookings per search, by car category and shown price."""
+    m = Models.from_dir(spark, tables_dir)
+    return demand.price_response(m.fct_sessions, m.stg_searches, m.stg_bookings)
+
+
+def fraud_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings with signs of fraud, for manual review."""
+    m = Models.from_dir(spark, tables_dir)
+    return review.fraud_review_queue(m.stg_bookings, m.stg_sessions, m.stg_cancellations)
+
+
+def score_bot_sessions_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session's signs of a bot, to review sessions that the upstream label misses."""
+    m = Models.from_dir(spark, tables_dir)
+    return review.score_bot_sessions(m.stg_sessions, m.stg_searches)
+
+
 def snapshot_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history of partner attributes with validity periods, and return it as read back."""
     snapshots = history.snapshot_partners(Models.from_dir(spark, tables_dir).raw.partners)

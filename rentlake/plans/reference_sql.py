@@ -695,3 +695,76 @@ SELECT run, model, check_type, column_name, failures, passed, lag(failures) OVER
 FROM runs WINDOW w AS (PARTITION BY model, check_type, column_name ORDER BY run)""",
     "".join(models_as_of(f"_{i}", date) + _ANY_NAME_RE.sub(lambda m, i=i: f"{m.group(1)}_{i}", _REPORT_CTES) for i, date in enumerate(_RUN_DATES, 1))
     + ", runs AS (" + " UNION ALL ".join(f"SELECT {i} AS run, * FROM report_{i}" for i in range(1, len(_RUN_DATES) + 1)) + ")")
+
+# Every delivered row with its rank among the versions of its booking.
+REVENUE_BRIDGE_SQL = query("""
+SELECT currency, CAST(step_number AS INTEGER) AS step_number,
+       ['superseded', 'status', 'partner', 'dates', 'missing_amount', 'negative_amount', 'zero_amount', 'cancelled', 'counted'][step_number] AS step,
+       count(*) AS delivered_rows, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS amount
+FROM judged GROUP BY 1, 2, 3""", """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY booked_at DESC NULLS LAST, ingested_at DESC NULLS LAST, """ + _asc(
+    "session_id, user_id, partner_id, pickup_date, dropoff_date, pickup_location, car_category, daily_rate, total_amount, currency, status, payment_method")
+    + """) AS version FROM raw_bookings),
+judged AS (
+  SELECT upper(r.currency) AS currency, r.total_amount, CASE
+    WHEN r.version > 1 THEN 1 WHEN f.booking_status IS NULL OR f.booking_status NOT IN ('confirmed', 'completed') THEN 2
+    WHEN f.partner_status IS DISTINCT FROM 'active' THEN 3 WHEN f.is_invalid_trip_dates THEN 4 WHEN f.total_amount IS NULL THEN 5
+    WHEN f.total_amount < 0 THEN 6 WHEN f.total_amount = 0 THEN 7 WHEN f.has_cancellation THEN 8 ELSE 9 END AS step_number
+  FROM ranked r JOIN fct_bookings f ON f.booking_id IS NOT DISTINCT FROM r.booking_id)""")
+
+# Every user of a cohort in every month, each looked up on its own.
+USER_RETENTION_SQL = query("""
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, count(*) AS users,
+       count(*) FILTER (WHERE visits > 0) AS active_users, count(*) FILTER (WHERE booked > 0) AS booking_users,
+       count(*) FILTER (WHERE booked_so_far >= 2) AS repeat_users, CAST(sum(revenue) AS DECIMAL(38,2)) AS cumulative_revenue
+FROM (
+  SELECT u.cohort_month, u.user_id, c.m,
+         (SELECT count(*) FROM visits v WHERE v.user_id = u.user_id AND v.m = c.m) AS visits,
+         (SELECT count(*) FROM booked b WHERE b.user_id = u.user_id AND b.m = c.m) AS booked,
+         (SELECT count(*) FROM booked b WHERE b.user_id = u.user_id AND b.m <= c.m) AS booked_so_far,
+         (SELECT coalesce(sum(b.revenue), 0) FROM booked b WHERE b.user_id = u.user_id AND b.m <= c.m) AS revenue
+  FROM users u JOIN calendar c ON c.m >= u.cohort_month)
+GROUP BY 1, 2""", """, users AS (
+  SELECT user_id, date_trunc('month', first_session_at) AS cohort_month FROM dim_users WHERE first_session_at IS NOT NULL),
+visits AS (SELECT user_id, date_trunc('month', started_at) AS m FROM stg_sessions WHERE NOT coalesce(is_bot, false)),
+booked AS (
+  SELECT user_id, date_trunc('month', booked_at) AS m, CASE WHEN NOT has_cancellation THEN valid_revenue_amount END AS revenue FROM fct_bookings),
+calendar AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM (SELECT m FROM visits UNION ALL SELECT m FROM booked))""")
+
+PRICE_RESPONSE_SQL = query("""
+SELECT car_category, CAST(floor(price_shown / 50) * 50 AS BIGINT) AS price_from, count(*) AS searches, count(partner_id_clicked) AS clicks,
+       count(*) FILTER (WHERE booked) AS booked_searches, count(partner_id_clicked) / count(*) AS click_rate,
+       count(*) FILTER (WHERE booked) / count(*) AS booking_rate
+FROM (SELECT s.*, EXISTS (SELECT 1 FROM stg_bookings b WHERE b.session_id = s.session_id AND b.car_category = s.car_category) AS booked
+      FROM stg_searches s WHERE price_shown IS NOT NULL AND s.session_id IN (SELECT session_id FROM fct_sessions WHERE session_id IS NOT NULL))
+GROUP BY 1, 2""")
+
+FRAUD_REVIEW_QUEUE_SQL = query("""
+SELECT booking_id, partner_id, total_amount, from_bot_session, high_amount, refund_above_total, refund_after_pickup, repeated_refund,
+       from_bot_session::INTEGER + high_amount::INTEGER + refund_above_total::INTEGER + refund_after_pickup::INTEGER + repeated_refund::INTEGER AS signals,
+       refunded_amount
+FROM (
+  SELECT b.booking_id, b.partner_id, b.total_amount,
+         EXISTS (SELECT 1 FROM stg_sessions s WHERE s.session_id = b.session_id AND s.is_bot) AS from_bot_session,
+         b.is_high_total_amount AS high_amount,
+         EXISTS (SELECT 1 FROM stg_cancellations c WHERE c.booking_id = b.booking_id AND c.refund_amount > b.total_amount) AS refund_above_total,
+         EXISTS (SELECT 1 FROM paid p WHERE p.booking_id = b.booking_id AND p.is_late_cancellation) AS refund_after_pickup,
+         (SELECT count(*) FROM paid p WHERE p.booking_id = b.booking_id) >= 2 AS repeated_refund,
+         CAST(coalesce((SELECT sum(refund_amount) FROM paid p WHERE p.booking_id = b.booking_id), 0) AS DECIMAL(38,2)) AS refunded_amount
+  FROM stg_bookings b)
+WHERE signals > 0""", ", paid AS (SELECT * FROM stg_cancellations WHERE refund_status = 'processed' AND refund_amount > 0)")
+
+# Every search against the five minutes that follow it.
+SCORE_BOT_SESSIONS_BY_RULES_SQL = query("""
+SELECT session_id, is_bot, search_burst, fast_searches, many_page_views,
+       (search_burst::INTEGER + fast_searches::INTEGER + many_page_views::INTEGER) / 3 AS bot_score
+FROM (
+  SELECT s.session_id, s.is_bot, coalesce(p.densest > 50, false) AS search_burst,
+         coalesce(p.n >= 10 AND epoch_us(p.last_at) - epoch_us(p.first_at) < 10000000 * (p.n - 1), false) AS fast_searches,
+         coalesce(s.page_views > (SELECT avg(page_views) + 2 * stddev_samp(page_views) FROM stg_sessions), false) AS many_page_views
+  FROM stg_sessions s LEFT JOIN paces p ON p.session_id = s.session_id)""", """, following AS (
+  SELECT session_id, searched_at, count(*) OVER (
+    PARTITION BY session_id ORDER BY searched_at RANGE BETWEEN CURRENT ROW AND INTERVAL 5 MINUTE FOLLOWING) AS n FROM stg_searches),
+paces AS (
+  SELECT session_id, max(n) AS densest, count(*) AS n, min(searched_at) AS first_at, max(searched_at) AS last_at FROM following GROUP BY 1)""")
