@@ -105,12 +105,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     than half the words are repeated.
     """
     docs = read_table(spark, tables_dir, "documents")
-    rules = order_rules(docs)
-    counts = docs.select("doc_id", *[count(text_of("text")).cast("long").alias(name) for name, count in MEASURES.items()])
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def measure(name: str) -> Column:
+        """Measures that are shown are there for every text; others are taken where a rule gets to ask for them."""
+        return F.col(name) if name in shown else MEASURES[name](text_of("text"))
+
+    counts = docs.select("doc_id", "text", *[MEASURES[name](text_of("text")).cast("long").alias(name) for name in shown])
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counts.withColumn("rejected_by", rejected_by(rules, F.col))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         base_failed.alias("base_failed"), (~base_failed & F.col("rejected_by").isNull()).alias("kept"))
+    # What fails here is dropped whatever the rules say, so they aren't asked.
+    kept = F.when(base_failed, False).otherwise(rejected_by(order_rules(docs), measure).isNull())
+    return counts.select("doc_id", *shown, base_failed.alias("base_failed"), kept.alias("kept"))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

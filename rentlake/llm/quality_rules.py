@@ -97,15 +97,27 @@ def measured(text: str) -> Callable[[str], Column]:
     return lambda measure: MEASURES[measure](text_of(text))
 
 
-def order_rules(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
-    """The rules by falling rejection per cost, as measured on up to ``sample_rows`` texts."""
-    sample = written(docs.select(text).limit(sample_rows), "sample")
+def order_rules(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text", sample_rows: int = 500) -> list[Rule]:
+    """The rules by falling rejection per cost, as measured on about ``sample_rows`` texts from all over the table."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = written(docs.select(text).sample(share, seed=1).coalesce(1), "sample")
+
+    def measure(condition: Column) -> tuple[float, float]:
+        """The share of texts that meet the condition, and the seconds that testing them takes."""
+        met = sample.agg(F.avg(F.coalesce(condition, F.lit(False)).cast("int")))
+        rejected = met.first()[0] or 0  # compiles the expression, which isn't part of the rule's cost
+        times = []
+        for _ in range(2):
+            began = time.perf_counter()
+            met.first()
+            times.append(time.perf_counter() - began)
+        return rejected, min(times)
+
+    _, reading = measure(F.length(text_of(text)) < 0)  # the job itself, without a rule
     worth = {}
     for rule in rules:
-        rejected = sample.agg(F.avg(F.coalesce(rule.rejects(measured(text)), F.lit(False)).cast("int")))
-        rejected.first()  # compiles the expression, which isn't part of the rule's cost
-        began = time.perf_counter()
-        worth[rule] = (rejected.first()[0] or 0) / (time.perf_counter() - began)
+        rejected, seconds = measure(rule.rejects(measured(text)))
+        worth[rule] = rejected / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda rule: -worth[rule])
 
 
