@@ -100,7 +100,7 @@ def measured(text: str) -> Callable[[str], Column]:
 def order_rules(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text", sample_rows: int = 500) -> list[Rule]:
     """The rules by falling rejection per cost, as measured on about ``sample_rows`` texts from all over the table."""
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = written(docs.select(text).sample(share, seed=1).coalesce(1), "sample")
+    sample = written(docs.select(text).sample(share, seed=1).repartition(1), "sample")
 
     def measure(condition: Column) -> tuple[float, float]:
         """The share of texts that meet the condition, and the seconds that testing them takes."""
