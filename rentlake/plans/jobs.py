@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import differing_keys
 from rentlake.plans import (analyses, approx, attribution, bridge, build, demand, facts, history, marts, metrics, privacy, quality,
-                            quality_history as quality_runs, refresh, replay, retention, review, risk, touched)
+                            quality_history as quality_runs, refresh, replay, retention, review, risk, settlement, touched)
 from rentlake.plans.models import Models
 from rentlake.session import warehouse_root
 from rentlake.sinks import export_csv, overwrite_table, read_exported_csv
@@ -306,6 +306,12 @@ def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bridge.revenue_bridge(m.raw.bookings, m.fct_bookings)
 
 
+def settle_partner_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of monthly commission statements, with every month of the data closed."""
+    ledger = job_path(spark, tables_dir, "settle_partner_commissions", "commission_statements")
+    return settlement.close_months(Models.from_dir(spark, tables_dir).raw, ledger)
+
+
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits, bookings and revenue of each first-access month's users in the months that follow."""
     m = Models.from_dir(spark, tables_dir)

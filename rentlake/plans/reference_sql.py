@@ -768,3 +768,21 @@ FROM (
     PARTITION BY session_id ORDER BY searched_at RANGE BETWEEN CURRENT ROW AND INTERVAL 5 MINUTE FOLLOWING) AS n FROM stg_searches),
 paces AS (
   SELECT session_id, max(n) AS densest, count(*) AS n, min(searched_at) AS first_at, max(searched_at) AS last_at FROM following GROUP BY 1)""")
+
+# One build of the booking fact for each close, each compared with the one before.
+_STATEMENTS = [*_CLOSES, ("2025-04-01", "2025-05-01")]
+_COMMISSION = "CASE WHEN NOT has_cancellation THEN coalesce(round(valid_revenue_amount * commission_rate, 2), 0) ELSE 0 END"
+_COMMISSIONS = " UNION ALL ".join(
+    f"SELECT DATE '{month}' AS m, booking_id, partner_id, currency, booked_at, {_COMMISSION} AS due FROM fct_bookings_s{i}"
+    for i, (month, _) in enumerate(_STATEMENTS))
+SETTLE_PARTNER_COMMISSIONS_SQL = query("""
+SELECT m AS statement_month, partner_id, currency, count(*) AS changed_bookings,
+       CAST(coalesce(sum(change) FILTER (WHERE is_new), 0) AS DECIMAL(38,2)) AS new_commission,
+       CAST(coalesce(sum(change) FILTER (WHERE NOT is_new), 0) AS DECIMAL(38,2)) AS adjustments, CAST(sum(change) AS DECIMAL(38,2)) AS amount_due
+FROM (SELECT c.m, c.booking_id, c.partner_id, c.currency, sum(c.due) AS change, coalesce(date_trunc('month', any_value(k.booked_at)) = c.m, false) AS is_new
+      FROM changes c JOIN commissions k ON k.m = c.m AND k.booking_id = c.booking_id GROUP BY 1, 2, 3, 4)
+WHERE change <> 0 GROUP BY 1, 2, 3""",
+    "".join(models_as_of(f"_s{i}", close) for i, (_, close) in enumerate(_STATEMENTS)) + f""", commissions AS MATERIALIZED ({_COMMISSIONS}),
+changes AS (
+  SELECT m, booking_id, partner_id, currency, due FROM commissions
+  UNION ALL SELECT CAST(m + INTERVAL 1 MONTH AS DATE), booking_id, partner_id, currency, -due FROM commissions)""")

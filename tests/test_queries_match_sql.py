@@ -28,7 +28,8 @@ CHECKED = [
     "load_fct_sessions_incremental", "load_fct_bookings_incremental", "incremental_drift_audit",
     "repair_fct_bookings_months", "nightly_build", "export_results_csv",
     "revenue_by_last_touch", "segment_cancellation_risk", "snapshot_partners", "revenue_restatement",
-    "quality_history", "revenue_bridge", "user_retention", "price_response", "fraud_review_queue", "score_bot_sessions_by_rules",
+    "quality_history", "revenue_bridge", "settle_partner_commissions", "user_retention", "price_response",
+    "fraud_review_queue", "score_bot_sessions_by_rules",
 ]
 
 
