@@ -31,6 +31,7 @@ ARC_FIELDS = {
     b"1": ["url", "ip", "date", "content_type", "length"],
     b"2": ["url", "ip", "date", "content_type", "result", "checksum", "location", "offset", "filename", "length"],
 }
+PIECE = 1 << 16  # bytes of a packed file that are unpacked at once
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURES = "record_id string, url string, ip string, date string, content_type string, payload_digest string, payload_bytes long, head binary, payload binary"
@@ -39,25 +40,33 @@ RECORDS = "type string, record_id string, date string, url string, payload_diges
 
 def _unpacked(data: bytes) -> io.BufferedReader | io.BytesIO:
     """The content of a file that may be gzipped as a whole or record by record."""
-    return io.BufferedReader(_Members(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+    return io.BufferedReader(_Members(data), PIECE) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
 
 
 class _Members(io.RawIOBase):
-    """Unpacks the members of a gzip file one after the other, a piece at a time."""
+    """Unpacks the members of a gzip file one after the other, a piece at a time.
+
+    The unpacker copies whatever input it leaves unused, so it never gets more than
+    a piece of the file at once.
+    """
 
     def __init__(self, data: bytes):
-        self.left, self.member = data, zlib.decompressobj(31)
+        self.data, self.at = memoryview(data), 0
+        self.left, self.member = b"", zlib.decompressobj(31)
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer) -> int:
-        while self.left or self.member.unconsumed_tail:
-            piece = self.member.decompress(self.member.unconsumed_tail or self.left, len(buffer))
+        while self.left or self.at < len(self.data):
+            if not self.left:
+                self.left = self.data[self.at:self.at + PIECE]
+                self.at += PIECE
+            piece = self.member.decompress(self.left, len(buffer))
             if self.member.eof:
                 self.left, self.member = self.member.unused_data, zlib.decompressobj(31)
             else:
-                self.left = b""
+                self.left = self.member.unconsumed_tail
             if piece:
                 buffer[:len(piece)] = piece
                 return len(piece)

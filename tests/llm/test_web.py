@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import random
+import zlib
+from types import SimpleNamespace
 
 import corpus_pipeline
+from rentlake.llm import web_archives
 from rentlake.llm.main_text import main_lines, main_texts, page_lines
 from rentlake.llm.web_archives import _split_http, convert_archives, digest, read_warc
 
@@ -104,3 +109,24 @@ def test_pages_with_thousands_of_equal_lines_are_aligned_quickly():
 def test_only_http_messages_have_a_head():
     assert _split_http(b"HTTP/1.1 200 OK\r\nA: b\r\n\r\nbody\r\n\r\nmore") == (b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n", b"body\r\n\r\nmore")
     assert _split_http(b"one paragraph\r\n\r\nanother") == (b"", b"one paragraph\r\n\r\nanother")
+
+
+def test_packed_archives_are_unpacked_in_time_proportional_to_their_size(monkeypatch):
+    content = random.Random(1).randbytes(3_000_000)
+    packed = gzip.compress(content[:1000]) + gzip.compress(content[1000:]) + gzip.compress(b"a" * 1_000_000)
+    handed_over = []
+
+    class Counting:
+        def __init__(self, bits):
+            self.member = zlib.decompressobj(bits)
+
+        def decompress(self, data, length):
+            handed_over.append(len(data))
+            return self.member.decompress(data, length)
+
+        def __getattr__(self, name):
+            return getattr(self.member, name)
+
+    monkeypatch.setattr(web_archives, "zlib", SimpleNamespace(decompressobj=Counting))
+    assert web_archives._unpacked(packed).read() == content + b"a" * 1_000_000
+    assert sum(handed_over) < 20 * len(packed)
