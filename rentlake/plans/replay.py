@@ -30,9 +30,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions import flag
-from rentlake.operators import attach_scalars, dedup_latest, version_order
+from rentlake.operators import dedup_latest
 from rentlake.plans import enrich, staging
 from rentlake.schemas import BOOKING_FACT_COLUMNS, SESSION_FACT_COLUMNS
+from rentlake.sinks import written
 from rentlake.sources import RawTables
 
 EMPTY_WATERMARK = dt.datetime(1900, 1, 1)
@@ -46,17 +47,19 @@ def version_states(raw: DataFrame, key: str, newest_first: list[str]) -> DataFra
     the newest). Versions are ranked with the same order as staging, so the
     state on day D is exactly what staging keeps from the rows delivered by
     the end of day D.
+
+    ``newest_first`` is the event time and ``ingested_at``. Of versions from
+    different days, the one with the later event is newer; with equal events, the
+    one that arrived later.
     """
-    arrived = raw.withColumn("__day", F.to_date("ingested_at")).filter(F.col("__day").isNotNull())
-    per_day = dedup_latest(arrived, [key, "__day"], newest_first)
-    ranked = per_day.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy(key).orderBy(*version_order(raw, [key], newest_first))))
-    by_day = Window.partitionBy(key).orderBy("__day")
-    best_before = F.min("__rank").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    records = ranked.withColumn("__best_before", best_before).filter(
-        F.col("__best_before").isNull() | (F.col("__rank") < F.col("__best_before")))
-    return (records.withColumn("__to", F.lead("__day").over(by_day))
-            .withColumnRenamed("__day", "__from").drop("__rank", "__best_before"))
+    event_time, _ = newest_first
+    arrived = raw.withColumn("__from", F.to_date("ingested_at")).filter(F.col("__from").isNotNull())
+    per_day = dedup_latest(arrived, [key, "__from"], newest_first)
+    by_day = Window.partitionBy(key).orderBy("__from")
+    latest_before = F.max(event_time).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    states = per_day.withColumn("__latest_before", latest_before).filter(
+        F.col("__latest_before").isNull() | (F.col(event_time) >= F.col("__latest_before")))
+    return states.withColumn("__to", F.lead("__from").over(by_day)).drop("__latest_before")
 
 
 def covers(day: Column) -> Column:
@@ -65,39 +68,36 @@ def covers(day: Column) -> Column:
 
 
 def calendar_marks(states: DataFrame, ts: str, eligible: Column, start: dt.date, end: dt.date) -> DataFrame:
-    """One row: ``__cal``, the (day, mark) pairs of every day replayed, where mark is the
-    high-water mark that day's refresh reads.
+    """Each day replayed, as ``__day``, with the high-water mark that day's refresh reads, as ``__mark``.
 
     The mark is the greatest ``ts`` over the eligible states holding on any
-    earlier replayed day (the empty target reads the floor value). The list
-    has one entry per calendar day, so its size is bounded by the range.
+    earlier replayed day (the empty target reads the floor value).
     """
     spark = states.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("__day"))
     first_day = F.greatest(F.col("__from"), F.lit(start))
     in_range = states.filter(eligible & (first_day <= F.lit(end))
                              & (F.col("__to").isNull() | (F.col("__to") > first_day)))
-    per_day = in_range.groupBy(first_day.alias("day")).agg(F.max(ts).alias("__m"))
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.join(per_day, "day", "left").select(
-        "day", F.coalesce(F.max("__m").over(before), F.lit(EMPTY_WATERMARK).cast("timestamp_ntz")).alias("mark"))
-    return marks.agg(F.collect_list(F.struct("day", "mark")).alias("__cal"))
+    per_day = in_range.groupBy(first_day.alias("__day")).agg(F.max(ts).alias("__m"))
+    before = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.join(per_day, "__day", "left").select(
+        "__day", F.coalesce(F.max("__m").over(before), F.lit(EMPTY_WATERMARK).cast("timestamp_ntz")).alias("__mark"))
 
 
 def upsert_days(states: DataFrame, ts: str, eligible: Column, start: dt.date, end: dt.date) -> DataFrame:
     """Each state once per replayed day on which its key is upserted, that day as ``__day``.
 
     A key is upserted on day D (start <= D <= end) when its state that day is
-    eligible and its ``ts`` is at or after the day's mark. As the mark never
-    falls, those days form a short run right after each state appears.
+    eligible and its ``ts`` is at or after the day's mark. From the day after a
+    state's first one, the mark is at least its own ``ts``. So it is upserted
+    on its first day if it reaches the mark, and later only while it is the mark.
     """
-    cal = calendar_marks(states, ts, eligible, start, end)
-    last_day = F.least(F.coalesce(F.date_sub(F.col("__to"), 1), F.lit(end)), F.lit(end))
-    days = F.transform(
-        F.filter("__cal", lambda x: (x["day"] >= F.col("__from")) & (x["day"] <= last_day) & (x["mark"] <= F.col(ts))),
-        lambda x: x["day"])
-    return attach_scalars(states.filter(eligible & F.col(ts).isNotNull()), cal).select(
-        *states.columns, F.explode(days).alias("__day"))
+    marks = F.broadcast(written(calendar_marks(states, ts, eligible, start, end).coalesce(1), "marks"))
+    held, day, mark = states.filter(eligible), F.col("__day"), F.col("__mark")
+    first_day = F.greatest(F.col("__from"), F.lit(start))
+    first = held.join(marks, (first_day == day) & covers(day) & (mark <= F.col(ts)))
+    later = held.join(marks, (mark == F.col(ts)) & covers(day) & (first_day < day))
+    return first.union(later).select(*states.columns, "__day")
 
 
 def states_on_days(states: DataFrame, days: DataFrame, ref: str) -> DataFrame:
@@ -109,7 +109,7 @@ def states_on_days(states: DataFrame, days: DataFrame, ref: str) -> DataFrame:
 
 def session_upserts(raw: RawTables, start: dt.date, end: dt.date) -> DataFrame:
     """Every session fact row the daily refresh upserts over ``start``..``end``, with its day as ``__day``."""
-    sessions = version_states(raw.sessions, "session_id", ["started_at", "ingested_at"])
+    sessions = written(version_states(raw.sessions, "session_id", ["started_at", "ingested_at"]), "states")
     loaded = upsert_days(sessions, "started_at", ~flag(F.col("is_bot")), start, end)
     searches = version_states(raw.searches, "search_id", ["searched_at", "ingested_at"])
     bookings = version_states(raw.bookings, "booking_id", ["booked_at", "ingested_at"])
@@ -124,7 +124,7 @@ def session_upserts(raw: RawTables, start: dt.date, end: dt.date) -> DataFrame:
 
 def booking_upserts(raw: RawTables, start: dt.date, end: dt.date) -> DataFrame:
     """Every booking fact row the daily refresh upserts over ``start``..``end``, with its day as ``__day``."""
-    bookings = version_states(raw.bookings, "booking_id", ["booked_at", "ingested_at"])
+    bookings = written(version_states(raw.bookings, "booking_id", ["booked_at", "ingested_at"]), "states")
     loaded = upsert_days(bookings, "booked_at", F.lit(True), start, end)
     cancellations = version_states(raw.cancellations, "cancellation_id", ["cancelled_at", "ingested_at"])
     day = ("__day",)

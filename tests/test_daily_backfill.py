@@ -9,9 +9,11 @@ first replayed day still sees the whole history before it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentlake.plans import facts, refresh, replay
 from rentlake.plans.models import Models
@@ -78,3 +80,16 @@ def test_rerunning_the_last_day_changes_nothing(spark, scratch, small_dir):
     target.load_incremental(rows_of(raw))
     after = target.read(spark, rows_of(raw)).collect()
     assert sorted(map(tuple, snapshot), key=str) == sorted(map(tuple, after), key=str)
+
+
+def test_a_long_calendar_does_not_slow_down_every_state(spark):
+    """100,000 keys over thirty years: each is loaded on the day it arrives, the latest ones on all later days too."""
+    start, end, keys = dt.date(1995, 1, 1), dt.date(2025, 1, 1), 100_000
+    day = F.date_add(F.lit(start), (F.col("id") % 100).cast("int"))
+    states = spark.range(keys).select("id", day.cast("timestamp_ntz").alias("ts"), day.alias("__from"), F.lit(None).cast("date").alias("__to"))
+    begun = time.monotonic()
+    found = replay.upsert_days(states, "ts", F.lit(True), start, end).groupBy("__day").count().collect()
+    assert time.monotonic() - begun < 60
+    # On each day, the keys that arrived the day before are still at the mark.
+    assert {r["__day"]: r["count"] for r in found} == {
+        start + dt.timedelta(days=i): keys // 100 * (2 if 0 < i < 100 else 1) for i in range((end - start).days + 1)}
