@@ -9,6 +9,7 @@ first replayed day still sees the whole history before it.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 import uuid
 
@@ -93,3 +94,32 @@ def test_a_long_calendar_does_not_slow_down_every_state(spark):
     # On each day, the keys that arrived the day before are still at the mark.
     assert {r["__day"]: r["count"] for r in found} == {
         start + dt.timedelta(days=i): keys // 100 * (2 if 0 < i < 100 else 1) for i in range((end - start).days + 1)}
+
+
+def test_a_load_leaves_the_files_of_other_days_alone(spark, scratch):
+    path = f"{scratch}/by-day-{uuid.uuid4().hex}"
+    table = facts.FactTable(path, "id", "at", "day", ["id", "at"], daily=True)
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def upsert(rows, old, new):
+        table.upsert(spark.createDataFrame(rows, "id int, at timestamp_ntz"), old_partitions=old, new_partitions=new)
+        return {name: sorted(os.listdir(f"{path}/{name}")) for name in os.listdir(path) if name.startswith("day=")}
+
+    early, late = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
+    before = upsert([(1, early), (2, early)], [], [first])
+    after = upsert([(3, late)], [], [second])
+    assert after["day=2025-01-01"] == before["day=2025-01-01"]
+    upsert([(2, late)], [first], [second])
+    rows = table.read(spark, spark.createDataFrame([], "id int, at timestamp_ntz")).collect()
+    assert {tuple(r) for r in rows} == {(1, early), (2, late), (3, late)} and len(rows) == 3
+
+
+@pytest.mark.parametrize("fact", sorted(CASES))
+def test_targets_by_day_and_by_month_end_the_same(spark, scratch, odd_dir, fact):
+    make, rows_of, upserts_of, frames = CASES[fact]
+    raw = Models.from_dir(spark, odd_dir).raw
+    start = refresh.last_arrival_date(frames(raw)) - dt.timedelta(days=5)
+    by_month, by_day = (refresh.daily_backfill(make(f"{scratch}/layout-{uuid.uuid4().hex}", daily), raw, upserts_of, frames(raw), start)
+                        for daily in (False, True))
+    assert by_day.count() == by_month.count()
+    assert by_day.exceptAll(by_month).count() == by_month.exceptAll(by_day).count() == 0
