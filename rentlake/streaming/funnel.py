@@ -5,6 +5,9 @@ one narrow row per session with its group and its numbers of searches and
 bookings. ``months`` has the funnel's counts for each month of that table. A batch
 changes the rows of the sessions that it touches, then the counts of their months,
 and the dashboard adds up the months.
+
+The records themselves are kept as a log of versions. A batch adds those that are
+newer than the stored ones and rewrites none, so it writes no more than it brings.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions import flag
+from rentlake.operators import dedup_latest
 from rentlake.plans.analyses import conversion_rates, stage_counts
 from rentlake.sinks import (delete_scratch, in_partitions, overwrite_table, read_table, replace_partitions, table_exists,
                             upsert_by_key)
-from rentlake.streaming.refresh import BOOKINGS, SEARCHES, SESSIONS, KeyedSpec, fold_batch, run_batches
+from rentlake.streaming.refresh import BOOKINGS, SEARCHES, SESSIONS, KeyedSpec, run_batches
 
 SPECS = {"sessions": SESSIONS, "searches": SEARCHES, "bookings": BOOKINGS}
 GROUP = ["country", "device"]
@@ -29,6 +33,35 @@ def _activity(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, empty.schema) if table_exists(spark, path) else empty
 
 
+def fold_batch(batch: DataFrame, batch_id: int, versions: str, spec: KeyedSpec) -> tuple[DataFrame, DataFrame]:
+    """Add the batch's records that are newer than their stored versions to the log ``versions``.
+
+    Returns the versions that were the newest before, and those that take their
+    place, both cleaned. Each batch has a folder of its own and is compared with the others alone, so
+    a batch that runs again writes and returns the same rows.
+    """
+    spark, month = batch.sparkSession, spec.partition
+    newest = [spec.event_time, "ingested_at"]
+    schema = spark.createDataFrame([], spec.schema).withColumn(month, F.current_date()).withColumn("batch", F.lit(0).cast("long")).schema
+
+    earlier = spark.createDataFrame([], spec.schema)
+    if table_exists(spark, versions):
+        others = read_table(spark, versions, schema).filter(F.col("batch") != batch_id)
+        # Of the whole log only keys are read, to learn in which months the batch's records have versions.
+        months = [r[0] for r in others.join(batch.select(spec.key), spec.key, "left_semi").select(month).distinct().collect()]
+        earlier = others.filter(in_partitions(month, months)).select(spec.schema.names)
+
+    # Of equal versions the stored one comes first, as this column decides last.
+    arrived = earlier.join(batch.select(spec.key), spec.key, "left_semi").withColumn("is_new", F.lit(False)).unionByName(
+        batch.withColumn("is_new", F.lit(True)))
+    newer = dedup_latest(arrived, spec.key, newest).filter("is_new").drop("is_new")
+    (newer.withColumn(month, F.trunc(spec.event_time, "month")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(month).parquet(f"{versions}/batch={batch_id}"))
+    new = read_table(spark, versions, schema).filter(F.col("batch") == batch_id).select(spec.schema.names)
+    old = dedup_latest(earlier.join(new.select(spec.key), spec.key, "left_semi"), spec.key, newest)
+    return spec.stored(old), spec.stored(new)
+
+
 def session_changes(new: DataFrame) -> DataFrame:
     """The group of each session, and whether the funnel counts it."""
     return new.filter("session_id is not null").select("session_id", *GROUP, (~flag(F.col("is_bot"))).alias("is_counted"),
@@ -85,36 +118,36 @@ def publish(spark: SparkSession, activity: str, months: str, dashboard: str, tou
     overwrite_table(conversion_rates(total), dashboard)
 
 
-def run_funnel(spark: SparkSession, sources: dict[str, str], keyed: dict[str, str], state: str, dashboard: str,
+def run_funnel(spark: SparkSession, sources: dict[str, str], versions: dict[str, str], state: str, dashboard: str,
                checkpoints: dict[str, str], max_files_per_trigger: int | None = None) -> None:
     """Keep the funnel dashboard current as sessions, searches and bookings arrive, in any order.
 
-    ``sources``, ``keyed`` and ``checkpoints`` name a folder for each of the three;
+    ``sources``, ``versions`` and ``checkpoints`` name a folder for each of the three;
     ``state`` is a folder for the tables in between. Records without a session id
     aren't counted.
 
-    What a batch changes is noted in ``state`` as final values before any table is
+    What a batch changes is noted in ``state`` as final values before the activity table is
     written. A batch that runs again after a stop applies the note, so nothing is
-    lost or counted twice. Run one of these jobs at a time on the same folders.
+    lost or counted twice. The note's rows go once they are applied; its mark stays, to
+    tell that they were. Run one of these jobs at a time on the same folders.
     """
     activity, months = f"{state}/activity", f"{state}/months"
 
     def handler(name: str, spec: KeyedSpec):
         def handle(batch: DataFrame, batch_id: int) -> None:
             entry = f"{state}/changes/{name}/{batch_id}"
-            noted_before = table_exists(spark, f"{entry}/complete")
-
-            def note(old: DataFrame, new: DataFrame) -> None:
-                if noted_before:
-                    return
+            old, new = fold_batch(batch, batch_id, versions[name], spec)
+            marked = table_exists(spark, f"{entry}/complete")
+            noted_before = marked and table_exists(spark, f"{entry}/rows")
+            if not noted_before:
                 changes = session_changes(new) if name == "sessions" else child_changes(name, spec, old, new, _activity(spark, activity))
-                changes.write.mode("overwrite").parquet(f"{entry}/rows")
-                spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{entry}/complete")
-
-            fold_batch(batch, keyed[name], spec, note_changes=note)
+                # A mark without rows tells that the batch was applied to its end, so nothing is left to change.
+                (changes.limit(0) if marked else changes).write.mode("overwrite").parquet(f"{entry}/rows")
+                if not marked:
+                    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{entry}/complete")
             publish(spark, activity, months, dashboard, change_activity(spark, spark.read.parquet(f"{entry}/rows"), activity))
             if not noted_before:
-                delete_scratch(spark, entry)
+                delete_scratch(spark, f"{entry}/rows")
         return handle
 
     for name, spec in SPECS.items():

@@ -106,6 +106,22 @@ def test_the_funnel_follows_moved_and_late_records_and_any_stop(spark, folder, m
         check()
 
 
+def test_a_funnel_batch_rewrites_no_stored_record(spark, folder):
+    names = ["sessions", "searches", "bookings"]
+    source, stored, progress = ({n: f"{folder}/{kind}-{n}" for n in names} for kind in ("source", "stored", "progress"))
+
+    def run(*ids):
+        rows = [{"session_id": i, "started_at": moment(3), "ingested_at": moment(3), "country": "br", "device": "app", "is_bot": False} for i in ids]
+        for n in names:
+            getattr(raw_tables(spark, sessions=rows), n).coalesce(1).write.mode("append").parquet(source[n])
+        funnel.run_funnel(spark, source, stored, f"{folder}/state", f"{folder}/dashboard", progress)
+        return set(spark.read.parquet(stored["sessions"]).inputFiles())
+
+    before = run("a", "b")
+    assert before < run("a", "c")
+    assert [r.total_sessions for r in funnel.read_funnel(spark, f"{folder}/dashboard").collect()] == [3]
+
+
 def test_a_keyed_table_is_stored_clean_and_takes_versions_in_any_order(spark, folder):
     def search(day, arrived, pickup, dropoff):
         return {"search_id": "s", "searched_at": moment(day), "ingested_at": moment(arrived), "car_category": "SUV",
