@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.schemas import RAW_SEARCHES
-from rentlake.sinks import table_exists, upsert_by_key
-from rentlake.streaming.refresh import arrival_stream
+from rentlake.sinks import in_partitions, table_exists, upsert_by_key
+from rentlake.streaming.refresh import SEARCHES, run_batches
 
 ALERT_SCHEMA = "session_id string, window_start timestamp_ntz, window_end timestamp_ntz, searches bigint, " \
                "window_date date"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SEEN_SCHEMA = "session_id string, search_id string, searched_at timestamp_ntz, window_date date, batch bigint"
 
 
 def window_counts(searches: DataFrame, minutes: int = 5) -> DataFrame:
@@ -33,35 +31,36 @@ def run_burst_alerts(spark: SparkSession, source: str, alerts: str, checkpoint:
                      minutes: int = 5, max_files_per_trigger: int | None = None) -> None:
     """Raise an alert row for every (session, window) with more than ``threshold`` searches.
 
-    The distinct-search state lives in the streaming state store, keyed by
-    (session, window, search), so every row counts however late it arrives.
-    In update mode each micro-batch emits the windows whose count changed;
-    those above the threshold are upserted into the alert table keyed by
-    (session_id, window_start), which makes a replayed batch harmless.
-
-    The state of a large search log doesn't fit an executor's heap, so it is kept in RocksDB
-    on its disk.
+    The searches seen so far are kept beside the stream's progress in ``checkpoint``, by the
+    date of their window, so every row counts however late it arrives. A batch adds
+    its own and counts the windows of its dates again. Only sessions with enough rows in
+    one window to cross the threshold have their distinct searches counted. Their
+    alerts are upserted into the alert table keyed by (session_id, window_start). A batch
+    that runs again replaces its own searches, which makes it harmless.
     """
-    counts = window_counts(arrival_stream(spark, source, RAW_SEARCHES, max_files_per_trigger), minutes)
+    seen = f"{checkpoint}/seen"
+    window = F.window("searched_at", f"{minutes} minutes").start
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Each action on the batch would count all windows again.
-        crossing = batch.filter(F.col("searches") > threshold).withColumn("window_date", F.to_date("window_start")).persist()
+        (batch.filter("session_id is not null and searched_at is not null")
+         .select("session_id", "search_id", "searched_at", window.alias("start")).withColumn("window_date", F.to_date("start")).drop("start")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("window_date").parquet(f"{seen}/batch={batch_id}"))
+        searches = spark.read.schema(SEEN_SCHEMA).parquet(seen)
+        dates = [r[0] for r in searches.filter(F.col("batch") == batch_id).select("window_date").distinct().collect()]
+        if not dates:
+            return
+        searches = searches.filter(in_partitions("window_date", dates))
+        busy = searches.groupBy("session_id", window.alias("start")).count().filter(F.col("count") > threshold).select("session_id").distinct()
+        crossing = (window_counts(searches.join(busy, "session_id", "left_semi"), minutes).filter(F.col("searches") > threshold)
+                    .withColumn("window_date", F.to_date("window_start")).persist())
         try:
-            dates = [r[0] for r in crossing.select("window_date").distinct().collect()]
-            if dates:
-                upsert_by_key(spark, crossing, alerts, ["session_id", "window_start"], "window_date", old_partitions=dates)
+            days = [r[0] for r in crossing.select("window_date").distinct().collect()]
+            if days:
+                upsert_by_key(spark, crossing, alerts, ["session_id", "window_start"], "window_date", old_partitions=days)
         finally:
             crossing.unpersist()
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = (counts.writeStream.outputMode("update").foreachBatch(handle)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    run_batches(spark, source, checkpoint, SEARCHES, handle, max_files_per_trigger)
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:

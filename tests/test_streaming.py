@@ -145,6 +145,19 @@ def test_alerts_of_bursts_and_none_without_a_table(spark, folder):
     assert [(r.session_id, r.searches) for r in alerts.read_alerts(spark, f"{folder}/alerts").collect()] == [("fast", 12)]
 
 
+def test_a_burst_that_arrives_in_parts_counts_each_search_once(spark, folder):
+    def deliver(ids):
+        rows = [{"search_id": str(i), "session_id": "fast", "searched_at": moment(2)} for i in ids]
+        raw_tables(spark, searches=rows).searches.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        alerts.run_burst_alerts(spark, f"{folder}/in", f"{folder}/alerts", f"{folder}/progress", threshold=10)
+        return [(r.session_id, r.searches) for r in alerts.read_alerts(spark, f"{folder}/alerts").collect()]
+
+    assert deliver(range(8)) == []
+    assert deliver(range(4, 10)) == []
+    assert deliver(range(9, 12)) == [("fast", 12)]
+    assert not os.path.exists(f"{folder}/progress/state")
+
+
 def test_rows_that_differ_by_a_microsecond_are_not_repeats(spark):
     one = booking("a", 1, 1, "10")
     rows = [one, one, one | {"booked_at": one["booked_at"].replace(microsecond=1)}]
