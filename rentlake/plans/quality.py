@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import flag
@@ -216,6 +216,64 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
         "passed", F.col("failures") == 0)
 
 
+def in_run(run: int) -> Column:
+    """Whether the bit of this run is set in ``runs``."""
+    return F.getbit("runs", F.lit(run)) == 1
+
+
+def each_run(n_runs: int) -> Column:
+    """One row for each run whose bit is set in ``runs``."""
+    return F.explode(F.array_compact(F.array(*[F.when(in_run(run), F.lit(run)) for run in range(1, n_runs + 1)])))
+
+
+def quality_reports(models: dict[str, DataFrame], n_runs: int) -> DataFrame:
+    """``quality_report`` for each of several runs, as ``run``, from one pass over the models of all runs.
+
+    Each row of a model says in ``runs`` which runs see it: bit i is set for run i,
+    counted from 1. Failures are counted by the runs that they concern,
+    so a row costs the same however many runs see it.
+    """
+    def found(failing: DataFrame, model: str, check_type: str, column: str) -> DataFrame:
+        return failing.groupBy("runs").agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(model).alias("model"), F.lit(check_type).alias("check_type"), F.lit(column).alias("column_name"), "n", "runs")
+
+    uses, frames = [], []
+    for model, cols in NOT_NULL.items():
+        uses += [(model, "not_null", c) for c in cols]
+        counts = models[model].groupBy("runs").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        frames.append(counts.select("runs", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in cols])).alias("r"))
+                      .select(F.lit(model).alias("model"), F.lit("not_null").alias("check_type"), "r.column_name", "r.n", "runs"))
+    for model, key in KEYS.items():
+        uses.append((model, "unique", key))
+        rows = models[model].filter(F.col(key).isNotNull()).groupBy(key).agg(
+            *[F.count_if(in_run(run)).alias(f"run_{run}") for run in range(1, n_runs + 1)])
+        repeated = reduce(Column.__add__, [F.when(F.col(f"run_{run}") > 1, F.lit(1 << run)).otherwise(0) for run in range(1, n_runs + 1)])
+        frames.append(found(rows.select(repeated.cast("long").alias("runs")).filter("runs != 0"), model, "unique", key))
+    for model, col, allowed in ACCEPTED_VALUES:
+        uses.append((model, "accepted_values", col))
+        value = F.col(col).cast("string")
+        frames.append(found(models[model].filter(value.isNotNull() & ~value.isin(*allowed)).groupBy(value.alias("value"))
+                            .agg(F.bit_or("runs").alias("runs")), model, "accepted_values", col))
+    for child, col, parent, pcol in RELATIONSHIPS:
+        uses.append((child, "relationships", col))
+        parents = models[parent].filter(F.col(pcol).isNotNull()).groupBy(F.col(pcol).alias(col)).agg(F.bit_or("runs").alias("with_parent"))
+        orphaned = F.col("runs").bitwiseAND(F.bitwise_not(F.coalesce("with_parent", F.lit(0).cast("long"))))
+        frames.append(found(models[child].select(col, "runs").filter(F.col(col).isNotNull()).join(parents, col, "left")
+                            .select(orphaned.alias("runs")).filter("runs != 0"), child, "relationships", col))
+    for model, check_type, column, failing in [
+            ("stg_sessions", "valid_session_timing", "started_at", F.col("ended_at") < F.col("started_at")),
+            ("stg_searches", "valid_trip_dates", "pickup_date", F.col("dropoff_date") < F.col("pickup_date"))]:
+        uses.append((model, check_type, column))
+        frames.append(found(models[model].filter(failing), model, check_type, column))
+
+    use = ["model", "check_type", "column_name"]
+    failures = (_union(frames).select(*use, "n", each_run(n_runs).alias("run")).groupBy("run", *use).agg(F.sum("n").alias("n")))
+    spark = failures.sparkSession
+    all_uses = spark.createDataFrame([(run, *u) for run in range(1, n_runs + 1) for u in uses], "run int, model string, check_type string, column_name string")
+    return all_uses.join(failures, ["run", *use], "left").select(
+        "run", *use, F.coalesce("n", F.lit(0).cast("long")).alias("failures")).withColumn("passed", F.col("failures") == 0)
+
+
 def trust_gate(report: DataFrame) -> DataFrame:
     """One row: critical and warning failure totals, and whether the data may be consumed."""
     zero = F.lit(0).cast("long")
