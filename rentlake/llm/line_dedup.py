@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.near_duplicates import similar_pairs
-from rentlake.llm.scratch import written
+from rentlake.llm.scratch import ShortLivedTables, written
 from rentlake.llm.set_join import least_overlap
 from rentlake.llm.text_batches import SPACED_WORDS, annotate, mixed, word_codes
 
@@ -133,25 +133,25 @@ def _may_match(pairs: DataFrame, percent: int) -> DataFrame:
                     F.when(earlier, F.col("y.set")).otherwise(F.col("x.set")).alias("b")).distinct())
 
 
-def _near_repeats(lines: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, tables: ShortLivedTables) -> DataFrame:
     """The ``set`` of each class that resembles a class with an earlier first line."""
     entries = lines.select("set", F.posexplode("prefix").alias("place", "token"))
-    shared = written(entries.groupBy("token").agg(F.min("set").alias("lowest"), F.max("set").alias("highest"))
-                     .where("lowest < highest").select("token"), "shared")
-    met = written(entries.join(shared, "token").distinct(), "met")
-    firsts = written(classes.join(met.select("set").distinct(), "set", "left_semi").select("set", "first", "size", "parity"), "firsts")
-    members = written(met.join(firsts, "set").select("token", F.struct("first", "set", "size", "place", "parity").alias("x")), "members")
+    shared = tables.written(entries.groupBy("token").agg(F.min("set").alias("lowest"), F.max("set").alias("highest"))
+                            .where("lowest < highest").select("token"), "shared")
+    met = tables.written(entries.join(shared, "token").distinct(), "met")
+    firsts = tables.written(classes.join(met.select("set").distinct(), "set", "left_semi").select("set", "first", "size", "parity"), "firsts")
+    members = tables.written(met.join(firsts, "set").select("token", F.struct("first", "set", "size", "place", "parity").alias("x")), "members")
 
     wanted = firsts.groupBy("first.id", "first.version").agg(F.collect_list(F.struct("set", "first.at")).alias("wanted"))
-    line_texts = written(
+    line_texts = tables.written(
         texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["version"] == wanted["version"]))
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select(F.explode(F.transform("wanted", lambda w: F.struct(w["set"].alias("id"), F.get("lines", w["at"]).alias("text")))).alias("line"))
         .select("line.*").dropDuplicates(["id"]), "line_texts")
 
-    earliest = written(members.groupBy("token").agg(F.min("x").alias("y")), "earliest")
+    earliest = tables.written(members.groupBy("token").agg(F.min("x").alias("y")), "earliest")
     to_earliest = _may_match(members.join(earliest, "token"), percent)
-    repeats = written(similar_pairs(to_earliest, line_texts, WIDTH, percent).select(F.col("b").alias("set")).distinct(), "repeats")
+    repeats = tables.written(similar_pairs(to_earliest, line_texts, WIDTH, percent).select(F.col("b").alias("set")).distinct(), "repeats")
 
     still_open = members.join(repeats.select(F.col("set").alias("repeat")), F.col("x.set") == F.col("repeat"), "left_anti")
     others = members.withColumnRenamed("x", "y")
@@ -181,14 +181,18 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     ranks = docs.sparkSession.sparkContext.broadcast(rarity_ranks(docs, text))
     texts = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("version"), F.col(f"`{text}`").alias("text"))
     sketches = annotate(texts, "text", "lines", LINES, lambda t: _sketches(t, ranks.value, percent), ["id", "version"])
-    lines = written(sketches.select("id", "version", F.explode("lines").alias("line")).select("id", "version", "line.*"), "lines")
-    classes = written(lines.groupBy("set", "set_check", "size", "parity").agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n")), "classes")
-    near = written(_near_repeats(lines, classes, texts, percent).withColumn("near", F.lit(True)), "near")
+    tables = ShortLivedTables(docs.sparkSession, "lines")
+    lines = tables.written(sketches.select("id", "version", F.explode("lines").alias("line")).select("id", "version", "line.*"), "lines")
+    classes = tables.written(lines.groupBy("set", "set_check", "size", "parity").agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n")), "classes")
+    near = tables.written(_near_repeats(lines, classes, texts, percent, tables).withColumn("near", F.lit(True)), "near")
 
     settled = classes.join(near, "set", "left").where("n > 1 or near").select("set", "set_check", "first", "near")
-    doomed = (lines.join(settled, ["set", "set_check"]).where(F.col("near") | (F.struct("id", "version", "at") != F.col("first")))
-              .groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
-              .select(F.struct("id", "version", "gone").alias("repeated lines")))
+    doomed = written(
+        lines.join(settled, ["set", "set_check"]).where(F.col("near") | (F.struct("id", "version", "at") != F.col("first")))
+        .groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
+        .select(F.struct("id", "version", "gone").alias("repeated lines")), "repeated")
+    # The texts may be shuffled next, which takes as much room again as they do.
+    tables.discard()
     found = F.col("`repeated lines`")
     joined = docs.join(doomed, F.col(f"`{id}`").eqNullSafe(found["id"]) & (F.xxhash64(F.col(f"`{text}`")) == found["version"]), "left")
     counted = [] if removed is None else [F.coalesce(F.size(found["gone"]), F.lit(0)).cast("long").alias(removed)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -110,3 +111,17 @@ def test_lines_alike_but_for_one_word(spark):
     rows = [(i, f"one two three four five six seven eight end{i}\n{long} end{i}") for i in range(10_000)]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="n")
     assert {(r.n, r["count"]) for r in found.groupBy("n").count().collect()} == {(0, 1), (1, 9_999)}
+
+
+def test_tables_of_lines_are_gone_before_the_texts_are_joined(spark, scratch):
+    folder = os.path.join(scratch, "checkpoints")
+
+    def tables():
+        return {name for name in os.listdir(folder) if name.startswith("rentlake-")} if os.path.isdir(folder) else set()
+
+    before = tables()
+    line = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, f"{line}\nfirst"), (2, f"{line}\nsecond")], "doc_id long, text string")
+    rest = remove_repeated_lines(docs)
+    assert [name.split("-")[1] for name in tables() - before] == ["repeated"]
+    assert {tuple(r) for r in rest.collect()} == {(1, f"{line}\nfirst"), (2, "second")}
